@@ -327,3 +327,31 @@ def fold_state(port_state: DataFrame, ledger: DataFrame, periods: DataFrame) ->
     )
     kept = port_state.join(fresh.select(KEY), KEY, "left_anti").select(*STATE_COLUMNS)
     return fresh.select(*STATE_COLUMNS).unionByName(kept)
+
+
+def late_samples(samples: DataFrame) -> DataFrame:
+    """Samples that landed after a newer sample of the same port had been accepted.
+
+    In arrival order (received_ts, then poll_ts, cycle_id) a sample is late when
+    its poll_ts is at or before the largest poll_ts seen before it; late
+    samples never raise that maximum, so it equals the largest accepted one.
+    The running maximum is computed per (name, UTC day of arrival) and offset
+    by the maxima of the earlier days.
+    """
+    arrival = ["received_ts", "poll_ts", "cycle_id"]
+    s = samples.withColumn("_aday", utc_date("received_ts"))
+    w = Window.partitionBy(KEY, "_aday").orderBy(*arrival)
+    s = s.withColumn("_local", F.max("poll_ts").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    days = s.groupBy(KEY, "_aday").agg(F.max("poll_ts").alias("_dmax"))
+    by_name = Window.partitionBy(KEY).orderBy("_aday").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_earlier", F.max("_dmax").over(by_name)).drop("_dmax")
+    s = s.join(days, [KEY, "_aday"], "left")
+    latest = F.greatest("_local", "_earlier")
+    return (
+        s.withColumn("latest_poll_ts", latest)
+        .filter(F.col("poll_ts") <= F.col("latest_poll_ts"))
+        .select(
+            KEY, "cycle_id", "poll_ts", "received_ts", "latest_poll_ts",
+            ((F.unix_micros("received_ts") - F.unix_micros("poll_ts")) / 1e6).alias("delay_s"),
+        )
+    )

@@ -43,25 +43,30 @@ def cycle_slots(deltas: DataFrame) -> DataFrame:
     return deltas.select("slot").distinct().withColumn("_cday", utc_date("slot"))
 
 
+def opening_deltas(port_state: DataFrame) -> DataFrame:
+    """Each port's stored deltas (counter minus previous counter) before its next poll."""
+    return _opening_deltas(port_state)
+
+
 def group_load(
     spark: SparkSession,
     deltas: DataFrame,
-    inventory: DataFrame,
-    contracts: DataFrame,
-    port_state: DataFrame,
+    members: DataFrame,
+    opening: DataFrame,
     period: int = PERIOD,
 ) -> DataFrame:
     """Per group and cycle: summed member deltas and the larger summed rate.
 
-    ``deltas`` is the output of ``counter_deltas`` (with ``day``).  The
+    ``deltas`` is the output of ``counter_deltas`` (with ``day``), ``members``
+    is :func:`group_members` and ``opening`` each port's deltas before its
+    first row in ``deltas`` (name, d_in, d_out; 0 when absent).  The
     (group, cycle) grid is built by an equi-join on the UTC day between each
     group's days and the day's cycles, so no task sees more than one day's
     cycles per group.
     """
-    members = group_members(inventory, contracts)
     zero = F.lit(0).cast("decimal(21,0)")
-    opening = (
-        members.join(_opening_deltas(port_state), "name", "left")
+    sums = (
+        members.join(opening, "name", "left")
         .groupBy("group_id")
         .agg(
             F.sum(F.coalesce("d_in", zero)).alias("open_in"),
@@ -71,7 +76,7 @@ def group_load(
     member_deltas = deltas.join(members, "name", "inner").select(
         "name", "group_id", "cycle_id", "poll_ts", "slot", "day", "d_in", "d_out"
     )
-    with_prev = previous_values(member_deltas, ["d_in", "d_out"], _opening_deltas(port_state), "was_")
+    with_prev = previous_values(member_deltas, ["d_in", "d_out"], opening, "was_")
     changes = with_prev.groupBy("group_id", "slot").agg(
         F.sum(F.col("d_in") - F.coalesce("was_d_in", zero)).alias("ch_in"),
         F.sum(F.col("d_out") - F.coalesce("was_d_out", zero)).alias("ch_out"),
@@ -80,7 +85,7 @@ def group_load(
     bounds = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "group_id bigint, slot timestamp, sum_in decimal(38,0), sum_out decimal(38,0), last_speed double")
-    group_days = opening.select(
+    group_days = sums.select(
         "group_id", "open_in", "open_out",
         F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("_cday"),
     )

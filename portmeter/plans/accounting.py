@@ -65,6 +65,11 @@ def missed_polls(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def late_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Samples that landed after a newer sample of the same port (see the streaming accounting)."""
+    return acc.late_samples(Inputs(spark, base).samples())
+
+
 def _fold(i: Inputs, ledger: DataFrame, port_state: DataFrame) -> DataFrame:
     periods = acc.period_volume(acc.traffic_volume(ledger), port_state)
     return acc.fold_state(port_state, ledger, periods)

@@ -16,7 +16,8 @@ LEDGER = ["group_id", "slot", "last_speed", "month_reset", "burst", "contract_re
 
 
 def _load(i: Inputs) -> DataFrame:
-    return groups.group_load(i.spark, i.deltas(), i.inventory, i.t.contracts, i.t.port_state)
+    members = groups.group_members(i.inventory, i.t.contracts)
+    return groups.group_load(i.spark, i.deltas(), members, groups.opening_deltas(i.t.port_state))
 
 
 def group_load(spark: SparkSession, base: str) -> DataFrame:

@@ -87,6 +87,39 @@ class VersionedTable:
         )
         return None if row is None else row["path"]
 
+    def committed(self, below: int | None = None) -> list[tuple[int, str]]:
+        """(version, path) of the newest attempt of every committed version, oldest first.
+
+        One small row per version reaches the driver.
+        """
+        c = self._commits()
+        if c is None:
+            return []
+        if below is not None:
+            c = c.filter(F.col("version") < below)
+        rows = (
+            c.groupBy("version")
+            .agg(F.max_by("path", F.struct("committed_ms", "attempt")).alias("path"))
+            .orderBy("version")
+            .collect()
+        )
+        return [(r["version"], r["path"]) for r in rows]
+
+    def read_all(self, schema: T.StructType, below: int | None = None, with_version: bool = False) -> DataFrame:
+        """All committed versions (each at its newest attempt) as one DataFrame."""
+        found = self.committed(below)
+        if not found:
+            df = self.spark.createDataFrame([], schema)
+            return df.withColumn("version", F.lit(None).cast("long")) if with_version else df
+        parts = []
+        for version, path in found:
+            d = self.spark.read.schema(schema).parquet(path)
+            parts.append(d.withColumn("version", F.lit(version).cast("long")) if with_version else d)
+        out = parts[0]
+        for d in parts[1:]:
+            out = out.unionByName(d)
+        return out
+
     def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The committed data of ``version`` (default: the newest version)."""
         if version is None:
