@@ -246,3 +246,28 @@ def budget_exhaustion_forecast(ledger: DataFrame) -> DataFrame:
         forecast.alias("forecast_ts"),
         (forecast.isNotNull() & (forecast < month_end)).alias("before_month_end"),
     )
+
+
+def port_p95_monthly(ledger: DataFrame, inventory: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per port and UTC month: the 95th-percentile poll rate and how it compares with the contract.
+
+    This is the percentile form of 95/5 burstable billing (the top 5 % of
+    polls are free); the burst budget countdown is its running approximation.
+    Polls with a falling counter are left out.  Quantiles come from mergeable
+    sketches, so a port's month never has to be gathered in one place.
+    """
+    rate = F.greatest("in_bps", "out_bps")
+    m = (
+        ledger.filter(~F.col("counter_reset"))
+        .groupBy("name", utc_month_start("poll_ts").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_samples"), F.percentile_approx(rate, 0.95, accuracy).alias("p95_bps"))
+    )
+    cs = F.col("contract_speed")
+    return m.join(inventory.select("name", "contract_speed"), "name", "left").select(
+        "name",
+        "month",
+        "n_samples",
+        "p95_bps",
+        "contract_speed",
+        F.when(cs.isNotNull() & (cs > 0), F.col("p95_bps") > cs).alias("over_contract"),
+    )

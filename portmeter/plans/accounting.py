@@ -187,6 +187,12 @@ def port_utilisation_daily(spark: SparkSession, base: str) -> DataFrame:
     return reports.port_utilisation_daily(l, i.inventory)
 
 
+def port_p95_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """95th-percentile poll rate per port and month against the contracted speed."""
+    i, l = _ledger_for_reports(spark, base)
+    return reports.port_p95_monthly(l, i.inventory)
+
+
 def budget_exhaustion_forecast(spark: SparkSession, base: str) -> DataFrame:
     _, l = _ledger_for_reports(spark, base)
     return reports.budget_exhaustion_forecast(l)
