@@ -40,8 +40,8 @@ CHUNK = "day"
 ORDER = ["poll_ts", "cycle_id"]
 
 
-def _zero():
-    return F.lit(0).cast("decimal(20,0)")
+def _zero(precision: int = 20):
+    return F.lit(0).cast(f"decimal({precision},0)")
 
 
 def _chunk_window():
@@ -52,44 +52,6 @@ def _running(w):
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def previous_values(df: DataFrame, cols: list[str], seed: DataFrame | None, prefix: str) -> DataFrame:
-    """Add ``<prefix><c>``: the value of ``c`` in the same name's previous row in poll order.
-
-    ``df`` must carry ``name``, ``day`` and the order columns.  Inside a chunk the
-    previous row comes from ``lag``; the first row of a chunk takes the last row
-    of the name's previous chunk, and the first row of all takes ``seed`` (a
-    DataFrame of ``name`` and ``cols``), or nulls without one.  Also adds
-    ``<prefix>exists``: whether any previous row or seed row exists, and
-    ``<prefix>is_first``: whether the row is the name's first row.
-    """
-    w = _chunk_window()
-    out = df.withColumn("_rn", F.row_number().over(w))
-    for c in cols:
-        out = out.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last = out.groupBy(KEY, CHUNK).agg(F.max_by(F.struct(*cols), F.struct(*ORDER)).alias("_last"))
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(KEY).orderBy(CHUNK)))
-    carry = carry.select(KEY, CHUNK, "_carry")
-    if seed is not None:
-        seeded = seed.select(KEY, F.struct(*cols).alias("_seed"))
-        carry = carry.join(seeded, KEY, "left")
-    else:
-        carry = carry.withColumn("_seed", F.lit(None))
-    carry = carry.select(
-        KEY,
-        CHUNK,
-        F.when(F.col("_carry").isNotNull(), F.col("_carry")).otherwise(F.col("_seed")).alias("_from"),
-        (F.col("_carry").isNotNull() | F.col("_seed").isNotNull()).alias("_chunk_has_prev"),
-        F.col("_carry").isNull().alias("_first_chunk"),
-    )
-    out = out.join(carry, [KEY, CHUNK], "left")
-    first = F.col("_rn") == 1
-    for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.when(first, F.col("_from")[c]).otherwise(F.col(f"_lag_{c}")))
-    out = out.withColumn(f"{prefix}exists", ~first | F.col("_chunk_has_prev"))
-    out = out.withColumn(f"{prefix}is_first", first & F.col("_first_chunk"))
-    return out.drop("_rn", "_from", "_chunk_has_prev", "_first_chunk", *[f"_lag_{c}" for c in cols])
-
-
 def running_sum_across_chunks(df: DataFrame, value, out: str) -> DataFrame:
     """Add ``out``: the running sum of ``value`` over the name's rows in poll order.
 
@@ -119,118 +81,186 @@ def unique_samples(samples: DataFrame, period: int = PERIOD) -> DataFrame:
     ).drop("_dup")
 
 
-def counter_deltas(samples: DataFrame, port_state: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Per port and poll: previous counters and slot, signed deltas, bit rates and flags.
+def _with_speed(samples: DataFrame, inventory: DataFrame | None) -> DataFrame:
+    """Samples carrying the port's ``contract_speed`` (joined from the inventory when absent)."""
+    if "contract_speed" in samples.columns:
+        return samples
+    if inventory is None:
+        return samples.withColumn("contract_speed", F.lit(None).cast("bigint"))
+    return samples.join(inventory.select(KEY, "contract_speed"), KEY, "left")
 
-    The first sample of a name compares with its ``port_state`` row (counters
-    and ``changed_mod``), or with 0, 0 and no slot without one.  Keeps ``day``.
+
+def _burst(d_in, d_out, speed, period: int) -> F.Column:
+    limit = speed.cast("decimal(20,0)") * period
+    return F.coalesce(speed.isNotNull() & (F.greatest(d_in, d_out) * 8 > limit), F.lit(False))
+
+
+def _vol(d, prev) -> F.Column:
+    return F.when((d > 0) & (prev > 0), d).otherwise(_zero(21))
+
+
+def port_ledger(
+    samples: DataFrame, inventory: DataFrame | None, port_state: DataFrame, period: int = PERIOD
+) -> DataFrame:
+    """Deltas, budget, volumes and running day totals for every accepted poll.
+
+    One shuffle puts the samples on (name, UTC day).  Inside each chunk,
+    chained windows give every row but the first its previous counters,
+    deltas, burst flag and running charge and volume counts.  Everything that
+    crosses a chunk boundary (the previous chunk's last counters, the stored
+    port state, the budget carried from earlier days) is computed on a small
+    table with one row per (name, day) and joined back, so the per-poll rows
+    never move again.  Besides the ledger columns the result carries
+    ``prev_in``, ``prev_out``, ``prev_slot``, ``day``, ``day_in``,
+    ``day_out``, ``is_first_poll`` and the previous row's deltas
+    ``prev_d_in``/``prev_d_out`` (for group load).
     """
-    s = unique_samples(samples, period)
+    s = unique_samples(_with_speed(samples, inventory), period)
+    w = _chunk_window()
+    run = _running(w)
+    s = (
+        s.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_l_in", F.lag("in_octets").over(w))
+        .withColumn("_l_out", F.lag("out_octets").over(w))
+        .withColumn("_l_slot", F.lag("slot").over(w))
+    )
+    s = s.withColumn("_ld_in", (F.col("in_octets") - F.col("_l_in")).cast("decimal(21,0)")).withColumn(
+        "_ld_out", (F.col("out_octets") - F.col("_l_out")).cast("decimal(21,0)")
+    )
+    s = (
+        s.withColumn("_lburst", _burst(F.col("_ld_in"), F.col("_ld_out"), F.col("contract_speed"), period))
+        .withColumn("_lv_in", _vol(F.col("_ld_in"), F.col("_l_in")))
+        .withColumn("_lv_out", _vol(F.col("_ld_out"), F.col("_l_out")))
+        .withColumn("_lcharges", F.sum(F.col("_lburst").cast("bigint")).over(run))
+        .withColumn("_lday_in", F.sum("_lv_in").over(run))
+        .withColumn("_lday_out", F.sum("_lv_out").over(run))
+        .withColumn("_lprev_d_in", F.lag("_ld_in").over(w))
+        .withColumn("_lprev_d_out", F.lag("_ld_out").over(w))
+    )
+
+    order = F.struct(*ORDER)
+    chunks = s.groupBy(KEY, CHUNK).agg(
+        F.min_by(F.struct("in_octets", "out_octets", "slot", "poll_ts"), order).alias("_first"),
+        F.max_by(F.struct("in_octets", "out_octets", "slot", "_ld_in", "_ld_out"), order).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("_lburst").cast("bigint")).alias("_lcharges_total"),
+        F.max("contract_speed").alias("_speed"),
+    )
     seed = port_state.select(
         KEY,
-        F.col("input").alias("in_octets"),
-        F.col("output").alias("out_octets"),
-        F.col("changed_mod").alias("slot"),
+        F.struct(
+            F.col("input").alias("in_octets"),
+            F.col("output").alias("out_octets"),
+            F.col("changed_mod").alias("slot"),
+            (F.col("input") - F.col("input_p")).cast("decimal(21,0)").alias("d_in"),
+            (F.col("output") - F.col("output_p")).cast("decimal(21,0)").alias("d_out"),
+        ).alias("_seed"),
+        F.col("contract_remain").alias("_stored"),
+        utc_date("changed_mod").alias("_seed_day"),
+        F.col("input_day").alias("_seed_day_in"),
+        F.col("output_day").alias("_seed_day_out"),
+    )
+    by_name = Window.partitionBy(KEY).orderBy(CHUNK)
+    c = chunks.withColumn("_carry", F.lag("_last").over(by_name)).join(seed, KEY, "left")
+    has_carry, has_seed = F.col("_carry").isNotNull(), F.col("_seed").isNotNull()
+    p_in = F.when(has_carry, F.col("_carry.in_octets")).when(has_seed, F.col("_seed.in_octets")).otherwise(_zero())
+    p_out = F.when(has_carry, F.col("_carry.out_octets")).when(has_seed, F.col("_seed.out_octets")).otherwise(_zero())
+    p_slot = F.when(has_carry, F.col("_carry.slot")).otherwise(F.col("_seed.slot"))
+    c = c.withColumn("_p_in", p_in).withColumn("_p_out", p_out).withColumn("_p_slot", p_slot)
+    c = c.withColumn("_f_d_in", (F.col("_first.in_octets") - F.col("_p_in")).cast("decimal(21,0)")).withColumn(
+        "_f_d_out", (F.col("_first.out_octets") - F.col("_p_out")).cast("decimal(21,0)")
+    )
+    c = (
+        c.withColumn("_f_burst", _burst(F.col("_f_d_in"), F.col("_f_d_out"), F.col("_speed"), period))
+        .withColumn(
+            "_f_reset",
+            F.col("_p_slot").isNotNull() & (utc_month_number("_first.poll_ts") != utc_month_number("_p_slot")),
+        )
+        .withColumn("_f_vol_in", _vol(F.col("_f_d_in"), F.col("_p_in")))
+        .withColumn("_f_vol_out", _vol(F.col("_f_d_out"), F.col("_p_out")))
+        .withColumn("_first_chunk", ~has_carry)
+        .withColumn("_first_sample", ~has_carry & ~has_seed)
     )
-    s = previous_values(s, ["in_octets", "out_octets", "slot"], seed, "prev_")
-    s = s.withColumnRenamed("prev_in_octets", "prev_in").withColumnRenamed("prev_out_octets", "prev_out")
-    prev_in = F.coalesce(F.col("prev_in"), _zero())
-    prev_out = F.coalesce(F.col("prev_out"), _zero())
-    d_in = (F.col("in_octets") - prev_in).cast("decimal(21,0)")
-    d_out = (F.col("out_octets") - prev_out).cast("decimal(21,0)")
-    gap = ((epoch_seconds("slot") - epoch_seconds("prev_slot")) / period - 1).cast("int")
-    return s.select(
+    c = c.withColumn("_f_charge", (F.col("_f_burst") & ~F.col("_f_reset")).cast("bigint"))
+    c = c.withColumn("_last_d_in", F.when(F.col("_n") > 1, F.col("_last._ld_in")).otherwise(F.col("_f_d_in")))
+    c = c.withColumn("_last_d_out", F.when(F.col("_n") > 1, F.col("_last._ld_out")).otherwise(F.col("_f_d_out")))
+    c = c.withColumn(
+        "_prev_d_in", F.when(has_carry, F.lag("_last_d_in").over(by_name)).otherwise(F.col("_seed.d_in"))
+    ).withColumn("_prev_d_out", F.when(has_carry, F.lag("_last_d_out").over(by_name)).otherwise(F.col("_seed.d_out")))
+    c = c.withColumn("_charges", F.col("_lcharges_total") + F.col("_f_charge")).withColumn(
+        "_allowance", date_allowance(CHUNK)
+    )
+    c = c.withColumn("_epoch", F.sum(F.col("_f_reset").cast("int")).over(_running(by_name)))
+    c = c.withColumn("_first_allowance", F.first("_allowance").over(_running(by_name)))
+    by_epoch = Window.partitionBy(KEY, "_epoch").orderBy(CHUNK)
+    c = c.withColumn("_before", F.sum("_charges").over(_running(by_epoch)) - F.col("_charges"))
+    c = c.withColumn("_epoch_allowance", F.first("_allowance").over(_running(by_epoch)))
+    base = F.when(F.col("_epoch") == 0, F.coalesce(F.col("_stored"), F.col("_first_allowance"))).otherwise(
+        F.col("_epoch_allowance")
+    )
+    same_day = F.col("_seed_day") == F.col(CHUNK)
+    c = c.select(
+        KEY, CHUNK, "_p_in", "_p_out", "_p_slot", "_f_d_in", "_f_d_out", "_f_burst", "_f_reset", "_f_charge",
+        "_f_vol_in", "_f_vol_out", "_first_chunk", "_first_sample", "_prev_d_in", "_prev_d_out",
+        (base - F.col("_before") * period).alias("_base"),
+        F.coalesce(F.when(same_day, F.col("_seed_day_in")), F.lit(0)).alias("_day_base_in"),
+        F.coalesce(F.when(same_day, F.col("_seed_day_out")), F.lit(0)).alias("_day_base_out"),
+    )
+
+    j = s.join(c, [KEY, CHUNK], "inner")
+    first = F.col("_rn") == 1
+    d_in = F.when(first, F.col("_f_d_in")).otherwise(F.col("_ld_in"))
+    d_out = F.when(first, F.col("_f_d_out")).otherwise(F.col("_ld_out"))
+    prev_slot = F.when(first, F.col("_p_slot")).otherwise(F.col("_l_slot"))
+    gap = ((epoch_seconds("slot") - epoch_seconds(prev_slot)) / period - 1).cast("int")
+    remain = (F.col("_base") - (F.col("_f_charge") + F.col("_lcharges")) * period).cast("bigint")
+    vol_in = F.when(first, F.col("_f_vol_in")).otherwise(F.col("_lv_in"))
+    vol_out = F.when(first, F.col("_f_vol_out")).otherwise(F.col("_lv_out"))
+    prev_d_in = F.when(first, F.col("_prev_d_in")).when(F.col("_rn") == 2, F.col("_f_d_in")).otherwise(F.col("_lprev_d_in"))
+    prev_d_out = F.when(first, F.col("_prev_d_out")).when(F.col("_rn") == 2, F.col("_f_d_out")).otherwise(F.col("_lprev_d_out"))
+    extra = [c for c in ("routerip", "received_ts", "contract_speed") if c in s.columns]
+    return j.select(
         KEY,
         "cycle_id",
         "poll_ts",
         "slot",
         "in_octets",
         "out_octets",
-        prev_in.alias("prev_in"),
-        prev_out.alias("prev_out"),
-        "prev_slot",
+        F.when(first, F.col("_p_in")).otherwise(F.col("_l_in")).alias("prev_in"),
+        F.when(first, F.col("_p_out")).otherwise(F.col("_l_out")).alias("prev_out"),
+        prev_slot.alias("prev_slot"),
         d_in.alias("d_in"),
         d_out.alias("d_out"),
+        vol_in.alias("vol_in"),
+        vol_out.alias("vol_out"),
         (d_in.cast("double") * 8 / period).alias("in_bps"),
         (d_out.cast("double") * 8 / period).alias("out_bps"),
-        (~F.col("prev_exists")).alias("first_sample"),
-        F.col("prev_is_first").alias("is_first_poll"),
+        (first & F.col("_first_sample")).alias("first_sample"),
         ((d_in < 0) | (d_out < 0)).alias("counter_reset"),
+        (first & F.col("_f_reset")).alias("month_reset"),
+        F.when(first, F.col("_f_burst")).otherwise(F.col("_lburst")).alias("burst"),
         gap.alias("gap_slots"),
+        remain.alias("contract_remain"),
         "coerced",
-        *[c for c in ("routerip", "received_ts") if c in samples.columns],
         CHUNK,
+        (F.col("_day_base_in") + F.col("_f_vol_in") + F.col("_lday_in")).cast("decimal(38,0)").alias("day_in"),
+        (F.col("_day_base_out") + F.col("_f_vol_out") + F.col("_lday_out")).cast("decimal(38,0)").alias("day_out"),
+        (first & F.col("_first_chunk")).alias("is_first_poll"),
+        prev_d_in.alias("prev_d_in"),
+        prev_d_out.alias("prev_d_out"),
+        *extra,
     )
 
 
-def with_volume(deltas: DataFrame) -> DataFrame:
-    """Add ``vol_in``/``vol_out``: a delta counts when it rose and the previous counter was above 0."""
-    def vol(d, p):
-        return F.when((F.col(d) > 0) & (F.col(p) > 0), F.col(d)).otherwise(F.lit(0).cast("decimal(21,0)"))
-
-    return deltas.withColumn("vol_in", vol("d_in", "prev_in")).withColumn("vol_out", vol("d_out", "prev_out"))
-
-
-def port_budget(deltas: DataFrame, inventory: DataFrame, port_state: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Add ``month_reset``, ``burst`` and ``contract_remain`` to counter deltas.
-
-    The opening budget is the stored ``contract_remain``, or a full month's
-    allowance for the first poll's month without a state row.  Budgets may go
-    negative; the resetting poll is never charged.
-    """
-    speed = inventory.select(KEY, "contract_speed")
-    d = deltas.join(speed, KEY, "left")
-    reset = F.col("prev_slot").isNotNull() & (utc_month_number("poll_ts") != utc_month_number("prev_slot"))
-    peak = F.greatest(F.col("d_in"), F.col("d_out")) * 8
-    limit = F.col("contract_speed").cast("decimal(20,0)") * period
-    burst = F.coalesce(F.col("contract_speed").isNotNull() & (peak > limit), F.lit(False))
-    d = d.withColumn("month_reset", reset).withColumn("burst", burst)
-    charge = (F.col("burst") & ~F.col("month_reset")).cast("bigint")
-    d = d.withColumn("_charges", F.sum(charge).over(_running(_chunk_window())))
-
-    chunks = d.groupBy(KEY, CHUNK).agg(
-        F.max("month_reset").alias("_reset"),
-        F.sum(charge).alias("_total"),
-    ).withColumn("_allowance", date_allowance(CHUNK))
-    by_name = Window.partitionBy(KEY).orderBy(CHUNK)
-    chunks = chunks.withColumn("_epoch", F.sum(F.col("_reset").cast("int")).over(_running(by_name)))
-    chunks = chunks.withColumn("_first_allowance", F.first("_allowance").over(_running(by_name)))
-    by_epoch = Window.partitionBy(KEY, "_epoch").orderBy(CHUNK)
-    chunks = chunks.withColumn("_before", F.sum("_total").over(_running(by_epoch)) - F.col("_total"))
-    chunks = chunks.withColumn("_epoch_allowance", F.first("_allowance").over(_running(by_epoch)))
-    opening = port_state.select(KEY, F.col("contract_remain").alias("_stored"))
-    chunks = chunks.join(opening, KEY, "left")
-    epoch_base = F.when(
-        F.col("_epoch") == 0, F.coalesce(F.col("_stored"), F.col("_first_allowance"))
-    ).otherwise(F.col("_epoch_allowance"))
-    chunks = chunks.select(KEY, CHUNK, (epoch_base - F.col("_before") * period).alias("_base"))
-
-    d = d.join(chunks, [KEY, CHUNK], "left")
-    remain = (F.col("_base") - F.col("_charges") * period).cast("bigint")
-    return d.withColumn("contract_remain", remain).drop("_charges", "_base")
-
-
-def running_day_volume(ledger: DataFrame, port_state: DataFrame) -> DataFrame:
-    """Add ``day_in``/``day_out``: running UTC-day totals after each poll.
+def counter_deltas(samples: DataFrame, port_state: DataFrame, period: int = PERIOD) -> DataFrame:
+    """Per port and poll: previous counters and slot, signed deltas, bit rates and flags.
 
-    The stored day totals continue when the state's ``changed_mod`` is on that day.
+    The first sample of a name compares with its ``port_state`` row (counters
+    and ``changed_mod``), or with 0, 0 and no slot without one.  This is the
+    port ledger; its budget columns use the samples' ``contract_speed`` when
+    they carry one.
     """
-    seed = port_state.select(
-        KEY,
-        utc_date("changed_mod").alias("_seed_day"),
-        F.col("input_day").alias("_seed_in"),
-        F.col("output_day").alias("_seed_out"),
-    )
-    w = _running(_chunk_window())
-    d = ledger.join(seed, KEY, "left")
-    same = F.col("_seed_day") == F.col(CHUNK)
-    base_in = F.when(same, F.col("_seed_in")).otherwise(F.lit(0))
-    base_out = F.when(same, F.col("_seed_out")).otherwise(F.lit(0))
-    return (
-        d.withColumn("day_in", (F.sum("vol_in").over(w) + F.coalesce(base_in, F.lit(0))).cast("decimal(38,0)"))
-        .withColumn("day_out", (F.sum("vol_out").over(w) + F.coalesce(base_out, F.lit(0))).cast("decimal(38,0)"))
-        .drop("_seed_day", "_seed_in", "_seed_out")
-    )
+    return port_ledger(samples, None, port_state, period)
 
 
 def traffic_volume(ledger: DataFrame) -> DataFrame:
@@ -279,18 +309,6 @@ STATE_COLUMNS = [
 ]
 
 
-def port_ledger(samples: DataFrame, inventory: DataFrame, port_state: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Deltas, budget, volumes and running day totals for every accepted poll.
-
-    Carries the ledger columns plus ``prev_in``, ``prev_out``, ``prev_slot``,
-    ``day``, ``day_in`` and ``day_out`` for the state fold.
-    """
-    d = counter_deltas(samples, port_state, period)
-    d = with_volume(d)
-    d = port_budget(d, inventory, port_state, period)
-    return running_day_volume(d, port_state)
-
-
 def fold_state(port_state: DataFrame, ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """New port state: the last ledger row of each sampled name, stored rows for the rest.
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portmeter.functions.timefn import PERIOD, date_allowance, utc_date, utc_month_number
-from portmeter.operators.accounting import previous_values
 
 
 def group_members(inventory: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -57,9 +56,10 @@ def group_load(
 ) -> DataFrame:
     """Per group and cycle: summed member deltas and the larger summed rate.
 
-    ``deltas`` is the output of ``counter_deltas`` (with ``day``), ``members``
-    is :func:`group_members` and ``opening`` each port's deltas before its
-    first row in ``deltas`` (name, d_in, d_out; 0 when absent).  The
+    ``deltas`` is the port ledger (with ``prev_d_in``/``prev_d_out``, the
+    deltas of each port's previous poll), ``members`` is :func:`group_members`
+    and ``opening`` each port's deltas before its first row in ``deltas``
+    (name, d_in, d_out; 0 when absent), which give the groups' opening sums.  The
     (group, cycle) grid is built by an equi-join on the UTC day between each
     group's days and the day's cycles, so no task sees more than one day's
     cycles per group.
@@ -73,13 +73,10 @@ def group_load(
             F.sum(F.coalesce("d_out", zero)).alias("open_out"),
         )
     )
-    member_deltas = deltas.join(members, "name", "inner").select(
-        "name", "group_id", "cycle_id", "poll_ts", "slot", "day", "d_in", "d_out"
-    )
-    with_prev = previous_values(member_deltas, ["d_in", "d_out"], opening, "was_")
-    changes = with_prev.groupBy("group_id", "slot").agg(
-        F.sum(F.col("d_in") - F.coalesce("was_d_in", zero)).alias("ch_in"),
-        F.sum(F.col("d_out") - F.coalesce("was_d_out", zero)).alias("ch_out"),
+    member_deltas = deltas.join(members, "name", "inner")
+    changes = member_deltas.groupBy("group_id", "slot").agg(
+        F.sum(F.col("d_in") - F.coalesce("prev_d_in", zero)).alias("ch_in"),
+        F.sum(F.col("d_out") - F.coalesce("prev_d_out", zero)).alias("ch_out"),
     )
     cycles = cycle_slots(deltas)
     bounds = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi")).first()

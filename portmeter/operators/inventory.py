@@ -71,11 +71,15 @@ def resolve_ports(ports: DataFrame, ifaces: DataFrame) -> DataFrame:
 
 
 def port_bindings(inventory: DataFrame, bindings: DataFrame) -> DataFrame:
-    """The interface accounting reads for each inventory port: its smallest bound ``snmpid``."""
+    """The interface accounting reads for each inventory port: its smallest bound ``snmpid``.
+
+    The port's ``contract_speed`` rides along, so samples carry it and the
+    ledger never joins the inventory on its per-poll rows.
+    """
     return (
-        inventory.select("name", "routerip")
+        inventory.select("name", "routerip", "contract_speed")
         .join(bindings, ["name", "routerip"], "inner")
-        .groupBy("name", "routerip")
+        .groupBy("name", "routerip", "contract_speed")
         .agg(F.min("snmpid").alias("snmpid"))
     )
 
@@ -92,10 +96,12 @@ def list_devices(ports: DataFrame, routers: DataFrame, default: str = DEFAULT_CO
 
 
 def counter_oids(bindings: DataFrame) -> DataFrame:
-    """Two rows per binding: the inbound and the outbound 64-bit octet counter OID."""
-    return (
-        bindings.select("name", "routerip", "snmpid", F.explode(F.array(F.lit("in"), F.lit("out"))).alias("direction"))
-        .withColumn("oid", counter_oid("direction", "snmpid"))
+    """Two rows per binding: the inbound and the outbound 64-bit octet counter OID.
+
+    Other columns of ``bindings`` (such as the contract speed) are kept.
+    """
+    return bindings.select("*", F.explode(F.array(F.lit("in"), F.lit("out"))).alias("direction")).withColumn(
+        "oid", counter_oid("direction", "snmpid")
     )
 
 

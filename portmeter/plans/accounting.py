@@ -22,24 +22,21 @@ def counter_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 
 def port_budget(spark: SparkSession, base: str) -> DataFrame:
-    i = Inputs(spark, base)
-    b = acc.port_budget(i.deltas(), i.inventory, i.t.port_state)
+    b = Inputs(spark, base).ledger()
     return b.select("name", "cycle_id", "poll_ts", "slot", "month_reset", "burst", "contract_remain")
 
 
 def traffic_volume(spark: SparkSession, base: str) -> DataFrame:
-    d = acc.with_volume(Inputs(spark, base).deltas())
-    return acc.traffic_volume(d).select("name", "day", "vol_in", "vol_out", "n_samples")
+    return acc.traffic_volume(Inputs(spark, base).ledger()).select("name", "day", "vol_in", "vol_out", "n_samples")
 
 
 def period_volume(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
-    return acc.period_volume(acc.traffic_volume(acc.with_volume(i.deltas())), i.t.port_state)
+    return acc.period_volume(acc.traffic_volume(i.ledger()), i.t.port_state)
 
 
 def running_volume(spark: SparkSession, base: str) -> DataFrame:
-    i = Inputs(spark, base)
-    r = acc.running_day_volume(acc.with_volume(i.deltas()), i.t.port_state)
+    r = Inputs(spark, base).ledger()
     return r.select("name", "cycle_id", "poll_ts", "vol_in", "vol_out", "day_in", "day_out")
 
 
@@ -199,13 +196,13 @@ def budget_exhaustion_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_ports_by_volume(spark: SparkSession, base: str) -> DataFrame:
-    d = acc.traffic_volume(acc.with_volume(Inputs(spark, base).deltas()))
+    d = acc.traffic_volume(Inputs(spark, base).ledger())
     return reports.top_ports_by_volume(d)
 
 
 def router_volume_rollup(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
-    d = acc.traffic_volume(acc.with_volume(i.deltas()))
+    d = acc.traffic_volume(i.ledger())
     return reports.router_volume_rollup(d, i.inventory)
 
 

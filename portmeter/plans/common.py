@@ -34,12 +34,12 @@ class Inputs:
         o = self.t.poll_outcomes if outcomes is None else outcomes
         return polls.attach_counters(v, o, self.port_bindings)
 
-    def deltas(self) -> DataFrame:
-        return accounting.counter_deltas(self.samples(), self.t.port_state)
-
     def ledger(self) -> DataFrame:
+        """The port ledger over all samples (deltas, budget, volumes, day totals)."""
         return accounting.port_ledger(self.samples(), self.inventory, self.t.port_state)
 
+    deltas = ledger
+
 
 def latest_cycle(values: DataFrame) -> int:
     """Largest cycle_id of a value table (one aggregate row to the driver)."""

@@ -49,7 +49,7 @@ def group_settlement_run(spark: SparkSession, base: str, cycle_id: int | None =
     c = latest_cycle(i.t.poll_values) if cycle_id is None else int(cycle_id)
     values = i.t.poll_values.filter(F.col("cycle_id") == c)
     outcomes = i.t.poll_outcomes.filter(F.col("cycle_id") == c)
-    run_deltas = acc.counter_deltas(i.samples(values, outcomes), i.t.port_state)
+    run_deltas = acc.port_ledger(i.samples(values, outcomes), i.inventory, i.t.port_state)
     t = slot_of(F.timestamp_seconds(F.lit(c)))
     state = groups.settle_run(i.t.contracts, i.inventory, i.t.port_state, run_deltas, t)
     store = VersionedTable(spark, f"{out or job_root(spark, 'group_settlement_run', base)}/contracts")
@@ -64,5 +64,5 @@ def group_month_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def group_member_share(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
-    daily = acc.traffic_volume(acc.with_volume(i.deltas()))
+    daily = acc.traffic_volume(i.ledger())
     return reports.group_member_share(daily, groups.group_members(i.inventory, i.t.contracts))

@@ -90,6 +90,10 @@ def test_worked_group_case(spark):
         [(n, c, slots[c - 1] + dt.timedelta(seconds=7), slots[c - 1], Decimal(a), Decimal(b)) for n, c, a, b in deltas],
         "name string, cycle_id bigint, poll_ts timestamp, slot timestamp, d_in decimal(21,0), d_out decimal(21,0)",
     ).withColumn("day", F.to_date("slot"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("name").orderBy("poll_ts")
+    df = df.withColumn("prev_d_in", F.lag("d_in").over(w)).withColumn("prev_d_out", F.lag("d_out").over(w))
     inventory = spark.createDataFrame([("A", 1), ("B", 1)], "name string, group_id bigint")
     contracts = spark.createDataFrame([(1, 1000000, 900, 0.0, ts("2024-02-10 09:55:00"))], CONTRACTS)
     members = groups.group_members(inventory, contracts)
