@@ -118,24 +118,36 @@ def port_ledger(
     s = unique_samples(_with_speed(samples, inventory), period)
     w = _chunk_window()
     run = _running(w)
-    s = (
-        s.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_l_in", F.lag("in_octets").over(w))
-        .withColumn("_l_out", F.lag("out_octets").over(w))
-        .withColumn("_l_slot", F.lag("slot").over(w))
+    col = F.col
+    s = s.withColumns(
+        {
+            "_rn": F.row_number().over(w),
+            "_l_in": F.lag("in_octets").over(w),
+            "_l_out": F.lag("out_octets").over(w),
+            "_l_slot": F.lag("slot").over(w),
+        }
     )
-    s = s.withColumn("_ld_in", (F.col("in_octets") - F.col("_l_in")).cast("decimal(21,0)")).withColumn(
-        "_ld_out", (F.col("out_octets") - F.col("_l_out")).cast("decimal(21,0)")
+    s = s.withColumns(
+        {
+            "_ld_in": (col("in_octets") - col("_l_in")).cast("decimal(21,0)"),
+            "_ld_out": (col("out_octets") - col("_l_out")).cast("decimal(21,0)"),
+        }
     )
-    s = (
-        s.withColumn("_lburst", _burst(F.col("_ld_in"), F.col("_ld_out"), F.col("contract_speed"), period))
-        .withColumn("_lv_in", _vol(F.col("_ld_in"), F.col("_l_in")))
-        .withColumn("_lv_out", _vol(F.col("_ld_out"), F.col("_l_out")))
-        .withColumn("_lcharges", F.sum(F.col("_lburst").cast("bigint")).over(run))
-        .withColumn("_lday_in", F.sum("_lv_in").over(run))
-        .withColumn("_lday_out", F.sum("_lv_out").over(run))
-        .withColumn("_lprev_d_in", F.lag("_ld_in").over(w))
-        .withColumn("_lprev_d_out", F.lag("_ld_out").over(w))
+    s = s.withColumns(
+        {
+            "_lburst": _burst(col("_ld_in"), col("_ld_out"), col("contract_speed"), period),
+            "_lv_in": _vol(col("_ld_in"), col("_l_in")),
+            "_lv_out": _vol(col("_ld_out"), col("_l_out")),
+        }
+    )
+    s = s.withColumns(
+        {
+            "_lcharges": F.sum(col("_lburst").cast("bigint")).over(run),
+            "_lday_in": F.sum("_lv_in").over(run),
+            "_lday_out": F.sum("_lv_out").over(run),
+            "_lprev_d_in": F.lag("_ld_in").over(w),
+            "_lprev_d_out": F.lag("_ld_out").over(w),
+        }
     )
 
     order = F.struct(*ORDER)
@@ -143,68 +155,79 @@ def port_ledger(
         F.min_by(F.struct("in_octets", "out_octets", "slot", "poll_ts"), order).alias("_first"),
         F.max_by(F.struct("in_octets", "out_octets", "slot", "_ld_in", "_ld_out"), order).alias("_last"),
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("_lburst").cast("bigint")).alias("_lcharges_total"),
+        F.sum(col("_lburst").cast("bigint")).alias("_lcharges_total"),
         F.max("contract_speed").alias("_speed"),
     )
     seed = port_state.select(
         KEY,
         F.struct(
-            F.col("input").alias("in_octets"),
-            F.col("output").alias("out_octets"),
-            F.col("changed_mod").alias("slot"),
-            (F.col("input") - F.col("input_p")).cast("decimal(21,0)").alias("d_in"),
-            (F.col("output") - F.col("output_p")).cast("decimal(21,0)").alias("d_out"),
+            col("input").alias("in_octets"),
+            col("output").alias("out_octets"),
+            col("changed_mod").alias("slot"),
+            (col("input") - col("input_p")).cast("decimal(21,0)").alias("d_in"),
+            (col("output") - col("output_p")).cast("decimal(21,0)").alias("d_out"),
         ).alias("_seed"),
-        F.col("contract_remain").alias("_stored"),
+        col("contract_remain").alias("_stored"),
         utc_date("changed_mod").alias("_seed_day"),
-        F.col("input_day").alias("_seed_day_in"),
-        F.col("output_day").alias("_seed_day_out"),
+        col("input_day").alias("_seed_day_in"),
+        col("output_day").alias("_seed_day_out"),
     )
     by_name = Window.partitionBy(KEY).orderBy(CHUNK)
     c = chunks.withColumn("_carry", F.lag("_last").over(by_name)).join(seed, KEY, "left")
-    has_carry, has_seed = F.col("_carry").isNotNull(), F.col("_seed").isNotNull()
-    p_in = F.when(has_carry, F.col("_carry.in_octets")).when(has_seed, F.col("_seed.in_octets")).otherwise(_zero())
-    p_out = F.when(has_carry, F.col("_carry.out_octets")).when(has_seed, F.col("_seed.out_octets")).otherwise(_zero())
-    p_slot = F.when(has_carry, F.col("_carry.slot")).otherwise(F.col("_seed.slot"))
-    c = c.withColumn("_p_in", p_in).withColumn("_p_out", p_out).withColumn("_p_slot", p_slot)
-    c = c.withColumn("_f_d_in", (F.col("_first.in_octets") - F.col("_p_in")).cast("decimal(21,0)")).withColumn(
-        "_f_d_out", (F.col("_first.out_octets") - F.col("_p_out")).cast("decimal(21,0)")
+    has_carry, has_seed = col("_carry").isNotNull(), col("_seed").isNotNull()
+    c = c.withColumns(
+        {
+            "_p_in": F.when(has_carry, col("_carry.in_octets")).when(has_seed, col("_seed.in_octets")).otherwise(_zero()),
+            "_p_out": F.when(has_carry, col("_carry.out_octets")).when(has_seed, col("_seed.out_octets")).otherwise(_zero()),
+            "_p_slot": F.when(has_carry, col("_carry.slot")).otherwise(col("_seed.slot")),
+            "_first_chunk": ~has_carry,
+            "_first_sample": ~has_carry & ~has_seed,
+            "_allowance": date_allowance(CHUNK),
+        }
     )
-    c = (
-        c.withColumn("_f_burst", _burst(F.col("_f_d_in"), F.col("_f_d_out"), F.col("_speed"), period))
-        .withColumn(
-            "_f_reset",
-            F.col("_p_slot").isNotNull() & (utc_month_number("_first.poll_ts") != utc_month_number("_p_slot")),
-        )
-        .withColumn("_f_vol_in", _vol(F.col("_f_d_in"), F.col("_p_in")))
-        .withColumn("_f_vol_out", _vol(F.col("_f_d_out"), F.col("_p_out")))
-        .withColumn("_first_chunk", ~has_carry)
-        .withColumn("_first_sample", ~has_carry & ~has_seed)
+    c = c.withColumns(
+        {
+            "_f_d_in": (col("_first.in_octets") - col("_p_in")).cast("decimal(21,0)"),
+            "_f_d_out": (col("_first.out_octets") - col("_p_out")).cast("decimal(21,0)"),
+            "_f_reset": col("_p_slot").isNotNull() & (utc_month_number("_first.poll_ts") != utc_month_number("_p_slot")),
+            "_first_allowance": F.first("_allowance").over(_running(by_name)),
+        }
     )
-    c = c.withColumn("_f_charge", (F.col("_f_burst") & ~F.col("_f_reset")).cast("bigint"))
-    c = c.withColumn("_last_d_in", F.when(F.col("_n") > 1, F.col("_last._ld_in")).otherwise(F.col("_f_d_in")))
-    c = c.withColumn("_last_d_out", F.when(F.col("_n") > 1, F.col("_last._ld_out")).otherwise(F.col("_f_d_out")))
-    c = c.withColumn(
-        "_prev_d_in", F.when(has_carry, F.lag("_last_d_in").over(by_name)).otherwise(F.col("_seed.d_in"))
-    ).withColumn("_prev_d_out", F.when(has_carry, F.lag("_last_d_out").over(by_name)).otherwise(F.col("_seed.d_out")))
-    c = c.withColumn("_charges", F.col("_lcharges_total") + F.col("_f_charge")).withColumn(
-        "_allowance", date_allowance(CHUNK)
+    c = c.withColumns(
+        {
+            "_f_burst": _burst(col("_f_d_in"), col("_f_d_out"), col("_speed"), period),
+            "_f_vol_in": _vol(col("_f_d_in"), col("_p_in")),
+            "_f_vol_out": _vol(col("_f_d_out"), col("_p_out")),
+            "_last_d_in": F.when(col("_n") > 1, col("_last._ld_in")).otherwise(col("_f_d_in")),
+            "_last_d_out": F.when(col("_n") > 1, col("_last._ld_out")).otherwise(col("_f_d_out")),
+            "_epoch": F.sum(col("_f_reset").cast("int")).over(_running(by_name)),
+        }
     )
-    c = c.withColumn("_epoch", F.sum(F.col("_f_reset").cast("int")).over(_running(by_name)))
-    c = c.withColumn("_first_allowance", F.first("_allowance").over(_running(by_name)))
+    c = c.withColumns(
+        {
+            "_f_charge": (col("_f_burst") & ~col("_f_reset")).cast("bigint"),
+            "_prev_d_in": F.when(has_carry, F.lag("_last_d_in").over(by_name)).otherwise(col("_seed.d_in")),
+            "_prev_d_out": F.when(has_carry, F.lag("_last_d_out").over(by_name)).otherwise(col("_seed.d_out")),
+        }
+    )
+    c = c.withColumn("_charges", col("_lcharges_total") + col("_f_charge"))
     by_epoch = Window.partitionBy(KEY, "_epoch").orderBy(CHUNK)
-    c = c.withColumn("_before", F.sum("_charges").over(_running(by_epoch)) - F.col("_charges"))
-    c = c.withColumn("_epoch_allowance", F.first("_allowance").over(_running(by_epoch)))
-    base = F.when(F.col("_epoch") == 0, F.coalesce(F.col("_stored"), F.col("_first_allowance"))).otherwise(
-        F.col("_epoch_allowance")
+    c = c.withColumns(
+        {
+            "_before": F.sum("_charges").over(_running(by_epoch)) - col("_charges"),
+            "_epoch_allowance": F.first("_allowance").over(_running(by_epoch)),
+        }
+    )
+    base = F.when(col("_epoch") == 0, F.coalesce(col("_stored"), col("_first_allowance"))).otherwise(
+        col("_epoch_allowance")
     )
-    same_day = F.col("_seed_day") == F.col(CHUNK)
+    same_day = col("_seed_day") == col(CHUNK)
     c = c.select(
         KEY, CHUNK, "_p_in", "_p_out", "_p_slot", "_f_d_in", "_f_d_out", "_f_burst", "_f_reset", "_f_charge",
         "_f_vol_in", "_f_vol_out", "_first_chunk", "_first_sample", "_prev_d_in", "_prev_d_out",
-        (base - F.col("_before") * period).alias("_base"),
-        F.coalesce(F.when(same_day, F.col("_seed_day_in")), F.lit(0)).alias("_day_base_in"),
-        F.coalesce(F.when(same_day, F.col("_seed_day_out")), F.lit(0)).alias("_day_base_out"),
+        (base - col("_before") * period).alias("_base"),
+        F.coalesce(F.when(same_day, col("_seed_day_in")), F.lit(0)).alias("_day_base_in"),
+        F.coalesce(F.when(same_day, col("_seed_day_out")), F.lit(0)).alias("_day_base_out"),
     )
 
     j = s.join(c, [KEY, CHUNK], "inner")
