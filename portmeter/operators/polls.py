@@ -110,7 +110,16 @@ def rejected_samples(values: DataFrame, outcomes: DataFrame, port_bindings: Data
     A port's runs are the runs its router appears in within ``outcomes``.
     """
     runs = outcomes.groupBy("routerip", "cycle_id").agg(F.max(F.col("outcome") != "ok").alias("failed"))
-    port_runs = port_bindings.select("name", "routerip").join(runs, "routerip", "inner")
+    # Pair ports with their router's runs one UTC day at a time: the join key is
+    # (router, day), so a large router's pairs are spread over its days.
+    runs = runs.withColumn("_day", utc_date(F.timestamp_seconds("cycle_id")))
+    bounds = runs.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return port_bindings.sparkSession.createDataFrame([], "name string, cycle_id bigint, routerip bigint, reason string")
+    port_days = port_bindings.select(
+        "name", "routerip", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("_day")
+    )
+    port_runs = port_days.join(runs, ["routerip", "_day"], "inner").drop("_day")
     picked = _counter_pick(values.join(failed_runs(outcomes), ["routerip", "cycle_id"], "left_anti"), port_bindings)
     vin, vout = F.col("vin"), F.col("vout")
     reason = (
