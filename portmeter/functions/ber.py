@@ -66,6 +66,7 @@ UNSIGNED = {COUNTER32: "Counter32", GAUGE32: "Gauge32", COUNTER64: "Counter64"}
 EXTENSION = 0x1F  # low bits of a tag byte announcing that the type is in the next byte
 
 MAX_UNSIGNED = (1 << 64) - 1
+MIN_SIGNED = -(1 << 63)
 
 
 class Malformed(Exception):
@@ -158,7 +159,10 @@ def _value(buf: bytes, start: int, end: int) -> dict:
     if tag == INTEGER:
         if not body or length > 9:
             return out
-        out.update(type="Integer", num=Decimal(_signed(body)))
+        v = _signed(body)
+        if not MIN_SIGNED <= v <= MAX_UNSIGNED:
+            return out
+        out.update(type="Integer", num=Decimal(v))
     elif tag == OCTET_STRING:
         out.update(type="OctetString", bytes=bytes(body))
     elif tag == NULL:
@@ -219,9 +223,16 @@ def _varbinds(buf: bytes, start: int, end: int) -> list[dict]:
     return out
 
 
-def _int_field(buf: bytes, i: int, end: int, what: str) -> tuple[int, int]:
+INT32 = (-(1 << 31), (1 << 31) - 1)
+
+
+def _int_field(buf: bytes, i: int, end: int, what: str, bounds: tuple[int, int] = INT32) -> tuple[int, int]:
+    """A header INTEGER; values outside ``bounds`` break the message."""
     s, e = _expect(buf, i, end, INTEGER, what)
-    return _signed(buf[s:e]), e
+    v = _signed(buf[s:e])
+    if not bounds[0] <= v <= bounds[1]:
+        raise Malformed(f"{what} out of range")
+    return v, e
 
 
 def _octets(buf: bytes, i: int, end: int, what: str) -> tuple[bytes, int]:

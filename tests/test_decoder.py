@@ -182,3 +182,32 @@ def test_decode_in_spark(spark):
     assert r0.arcs == [1, 3, 6, 1, 2, 1, 31, 1, 1, 1, 10, 1] and r0.num == Decimal(1527943)
     shown = {r.pos: (r.display, r.is_hex) for r in render_values(vb).collect()}
     assert shown == {0: ("1527943", False), 1: ("été", False), 2: ("ff00", True)}
+
+
+def test_hostile_payloads_never_fail_a_task(spark):
+    """Made-up payloads: random bytes, oversized integers in header fields and values."""
+    import datetime as dt
+    import random
+
+    from portmeter.operators.captures import decode_captures
+
+    rng = random.Random(7)
+    big = tlv(0x02, b"\x7f" + b"\xff" * 12)
+    hostile = [
+        v2c(pdu(0xA2, 1, 0, 0, [varbind(".1.3.6.1.2.1.1.3.0", big)])),
+        v2c(tlv(0xA2, integer(1) + integer(0) + big + tlv(0x30, b""))),
+        v2c(tlv(0xA4, oid(".1.2") + tlv(0x40, b"\x01\x02\x03\x04") + big + integer(1) + unsigned(1, 0x43) + tlv(0x30, b""))),
+        v2c(pdu(0xA2, 1, 0, 0, [varbind(".1.3.6.1.2.1.1.3.0", tlv(0x02, b"\x80" + b"\x00" * 7))])),
+    ] + [bytes(rng.getrandbits(8) for _ in range(rng.randint(0, 120))) for _ in range(400)]
+    hostile += [b"\x30" + bytes([len(h)]) + h for h in hostile[4:104] if len(h) < 128]
+    t = dt.datetime(2024, 2, 27, tzinfo=dt.timezone.utc)
+    caps = spark.createDataFrame(
+        [(k, t, 1, 1, p) for k, p in enumerate(hostile)],
+        "capture_id bigint, ts timestamp, routerip bigint, cycle_id bigint, payload binary",
+    )
+    rows = decode_captures(caps).collect()
+    assert len(rows) == len(hostile)
+    first = {r.capture_id: r for r in rows}
+    assert first[0].status == "ok" and first[0].varbinds[0].type == "UnknownType"
+    assert first[1].status == "malformed" and first[2].status == "malformed"
+    assert first[3].varbinds[0].num == -(2**63)
