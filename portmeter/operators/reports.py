@@ -138,7 +138,7 @@ def average_load(
 
 def _rate_text(x) -> F.Column:
     """A rate as ``%8.2f`` text, half away from zero; null prints as ``nan``."""
-    r = F.round(x.cast("decimal(38,6)"), 2).cast("double")
+    r = F.round(x.cast("decimal(38,18)"), 2).cast("double")
     return F.when(x.isNull(), F.lit("     nan")).otherwise(F.format_string("%8.2f", r))
 
 

@@ -17,6 +17,8 @@ def test_report_line_format(spark):
     )
     lines = [r.line for r in reports.load_lines(df).orderBy("bucket").collect()]
     assert lines == ["Fri Mar  1 23:05:00 2024, 1234.13,     nan ", "Mon Mar  4 23:05:00 2024,   -2.50,123456789.00 "]
+    edge = spark.createDataFrame([("p", t, 1.004999999, 2.675)], "name string, bucket timestamp, in_avg double, out_avg double")
+    assert reports.load_lines(edge).collect()[0].line.endswith(",    1.00,    2.68 ")
 
 
 def test_top_ports_equals_full_sort(spark):
