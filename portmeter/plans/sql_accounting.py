@@ -234,3 +234,89 @@ gledger AS (
 GROUP_LOAD_SQL = f"WITH {GROUP_LOAD_CTE} SELECT group_id, slot, sum_in, sum_out, CAST(greatest(sum_in, sum_out) AS DOUBLE) * 8 / 300 AS last_speed FROM gload"
 
 GROUP_BUDGET_SQL = f"WITH {GROUP_LOAD_CTE} SELECT * FROM gledger"
+
+MONTHLY_CTE = f"""{DELTAS_CTE},
+lm AS (SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', poll_ts) AS DATE)) AS DATE) AS month,
+              CAST(timezone('UTC', poll_ts) AS DATE) AS day FROM ledger)"""
+
+PORT_MONTH_SUMMARY_SQL = f"""WITH {MONTHLY_CTE}
+SELECT name, month, count(*) AS n_samples, count(*) FILTER (WHERE burst) AS n_burst,
+  CAST(sum(vol_in) AS DECIMAL(38,0)) AS vol_in, CAST(sum(vol_out) AS DECIMAL(38,0)) AS vol_out,
+  min(contract_remain) AS min_remain, arg_max(contract_remain, poll_ts) AS end_remain
+FROM lm GROUP BY name, month"""
+
+BUDGET_EXHAUSTED_PORTS_SQL = f"""WITH {MONTHLY_CTE},
+m AS (
+  SELECT name, month, min(poll_ts) FILTER (WHERE contract_remain <= 0) AS first_ts,
+         arg_max(contract_remain, poll_ts) AS end_remain
+  FROM lm GROUP BY name, month
+)
+SELECT m.name, m.month, m.first_ts, m.end_remain,
+  (SELECT count(*) FROM lm WHERE lm.name = m.name AND lm.month = m.month AND lm.burst AND lm.poll_ts >= m.first_ts) AS n_over
+FROM m WHERE m.first_ts IS NOT NULL"""
+
+BURST_EVENTS_SQL = f"""WITH {DELTAS_CTE},
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY poll_ts)
+          - row_number() OVER (PARTITION BY name, burst ORDER BY poll_ts) AS g
+  FROM ledger
+)
+SELECT name, min(poll_ts) AS start_ts, max(poll_ts) AS end_ts, count(*) AS n_polls,
+  max(greatest(in_bps, out_bps)) AS peak_bps, 300 * count(*) FILTER (WHERE NOT month_reset) AS charged_seconds
+FROM b WHERE burst GROUP BY name, g"""
+
+PORT_UTILISATION_DAILY_SQL = f"""WITH {MONTHLY_CTE}
+SELECT name, day, avg(greatest(in_bps, out_bps)) AS mean_bps, max(greatest(in_bps, out_bps)) AS peak_bps,
+  CASE WHEN contract_speed IS NULL OR contract_speed = 0 THEN NULL ELSE avg(greatest(in_bps, out_bps)) / contract_speed END AS mean_util,
+  CASE WHEN contract_speed IS NULL OR contract_speed = 0 THEN NULL ELSE max(greatest(in_bps, out_bps)) / contract_speed END AS peak_util
+FROM lm WHERE NOT counter_reset GROUP BY name, day, contract_speed"""
+
+AVERAGE_LOAD_SQL = f"""WITH {DELTAS_CTE},
+bounds AS (SELECT epoch(max(slot)) + 300 AS e FROM deltas),
+names AS (SELECT DISTINCT name FROM deltas),
+buckets AS (SELECT to_timestamp(b.e - 3600 + 300 * t.i) AS bucket FROM bounds b, range(12) t(i)),
+grid AS (SELECT n.name, k.bucket FROM names n, buckets k)
+SELECT g.name, g.bucket, avg(d.in_bps) AS in_avg, avg(d.out_bps) AS out_avg
+FROM grid g LEFT JOIN deltas d ON d.name = g.name AND d.slot = g.bucket AND NOT d.counter_reset
+GROUP BY g.name, g.bucket"""
+
+TRAFFIC_CTE = f"""{MONTHLY_CTE},
+tv AS (SELECT name, day, sum(vol_in) AS vol_in, sum(vol_out) AS vol_out FROM lm GROUP BY name, day)"""
+
+TOP_PORTS_BY_VOLUME_SQL = f"""WITH {TRAFFIC_CTE}
+SELECT day, CAST(rnk AS INTEGER) AS rank, name, total FROM (
+  SELECT day, name, CAST(vol_in + vol_out AS DECIMAL(38,0)) AS total,
+         row_number() OVER (PARTITION BY day ORDER BY vol_in + vol_out DESC, name) AS rnk
+  FROM tv
+) WHERE rnk <= 10"""
+
+ROUTER_VOLUME_ROLLUP_SQL = f"""WITH {TRAFFIC_CTE}
+SELECT v.routerip, t.day, CAST(sum(t.vol_in) AS DECIMAL(38,0)) AS vol_in, CAST(sum(t.vol_out) AS DECIMAL(38,0)) AS vol_out,
+       count(DISTINCT t.name) AS n_ports
+FROM tv t JOIN inventory v ON v.name = t.name GROUP BY ROLLUP (v.routerip, t.day)"""
+
+GROUP_MEMBER_SHARE_SQL = f"""WITH {TRAFFIC_CTE},
+members AS (SELECT v.name, v.group_id FROM inventory v JOIN contracts c ON c.id = v.group_id WHERE v.group_id > 0),
+x AS (SELECT m.group_id, t.day, t.name, CAST(t.vol_in + t.vol_out AS DECIMAL(38,0)) AS total FROM tv t JOIN members m ON m.name = t.name)
+SELECT group_id, day, name, total,
+  CASE WHEN sum(total) OVER (PARTITION BY group_id, day) = 0 THEN NULL
+       ELSE CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY group_id, day) AS DOUBLE) END AS share
+FROM x"""
+
+GROUP_MONTH_SUMMARY_SQL = f"""WITH {GROUP_LOAD_CTE}
+SELECT group_id, CAST(date_trunc('month', CAST(timezone('UTC', slot) AS DATE)) AS DATE) AS month, count(*) AS n_cycles,
+  count(*) FILTER (WHERE burst) AS n_burst, max(last_speed) AS max_speed, arg_max(contract_remain, slot) AS end_remain
+FROM gledger GROUP BY ALL"""
+
+LATE_SAMPLES_SQL = f"""WITH {SAMPLES_CTE},
+a AS (
+  SELECT *, max(poll_ts) OVER (PARTITION BY name ORDER BY received_ts, poll_ts, cycle_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM samples
+)
+SELECT name, cycle_id, poll_ts, received_ts, latest AS latest_poll_ts,
+       (epoch_us(received_ts) - epoch_us(poll_ts)) / 1e6 AS delay_s
+FROM a WHERE poll_ts <= latest"""
+
+DISTINCT_PORTS_EXACT_SQL = f"""WITH {SAMPLES_CTE}
+SELECT routerip, CAST(timezone('UTC', poll_ts) AS DATE) AS day, count(DISTINCT name) AS n_ports FROM samples GROUP BY ALL"""
