@@ -5,6 +5,7 @@ lookups; they are the plain definitions the chunked Spark jobs must match.
 """
 
 from portmeter.plans.sql_inventory import INTEGER_TYPES_SQL, INVENTORY_CTE
+from portmeter.plans.sql_mib import speed_mismatch_sql
 
 SAMPLES_CTE = f"""{INVENTORY_CTE},
 bound AS (
@@ -320,3 +321,88 @@ FROM a WHERE poll_ts <= latest"""
 
 DISTINCT_PORTS_EXACT_SQL = f"""WITH {SAMPLES_CTE}
 SELECT routerip, CAST(timezone('UTC', poll_ts) AS DATE) AS day, count(DISTINCT name) AS n_ports FROM samples GROUP BY ALL"""
+
+
+
+def _state_after(deltas_cte: str) -> str:
+    """Port state after folding the ledger of ``deltas_cte`` into the stored state."""
+    return f"""WITH {deltas_cte},
+lm AS (SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', poll_ts) AS DATE)) AS DATE) AS month,
+              CAST(timezone('UTC', poll_ts) AS DATE) AS day FROM ledger),
+last AS (SELECT * FROM (SELECT l.*, row_number() OVER (PARTITION BY name ORDER BY poll_ts DESC) AS rk_last FROM lm l) WHERE rk_last = 1),
+day_tot AS (SELECT name, day, sum(vol_in) AS di, sum(vol_out) AS dout FROM lm GROUP BY name, day),
+mon_tot AS (SELECT name, month, sum(vol_in) AS mi, sum(vol_out) AS mout FROM lm GROUP BY name, month),
+fresh AS (
+  SELECT l.name, l.in_octets AS input, l.out_octets AS output, l.prev_in AS input_p, l.prev_out AS output_p,
+    CAST(d.di + CASE WHEN CAST(timezone('UTC', ps.changed_mod) AS DATE) = l.day THEN ps.input_day ELSE 0 END AS DECIMAL(38,0)) AS input_day,
+    CAST(d.dout + CASE WHEN CAST(timezone('UTC', ps.changed_mod) AS DATE) = l.day THEN ps.output_day ELSE 0 END AS DECIMAL(38,0)) AS output_day,
+    CAST(m.mi + CASE WHEN CAST(date_trunc('month', CAST(timezone('UTC', ps.changed_mod) AS DATE)) AS DATE) = l.month THEN ps.input_period ELSE 0 END AS DECIMAL(38,0)) AS input_period,
+    CAST(m.mout + CASE WHEN CAST(date_trunc('month', CAST(timezone('UTC', ps.changed_mod) AS DATE)) AS DATE) = l.month THEN ps.output_period ELSE 0 END AS DECIMAL(38,0)) AS output_period,
+    l.contract_remain, l.poll_ts AS changed, l.slot AS changed_mod, l.prev_slot AS changed_mod_p
+  FROM last l JOIN day_tot d ON d.name = l.name AND d.day = l.day JOIN mon_tot m ON m.name = l.name AND m.month = l.month
+  LEFT JOIN port_state ps ON ps.name = l.name
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT name, input, output, input_p, output_p, input_day, output_day, input_period, output_period,
+       contract_remain, changed, changed_mod, changed_mod_p
+FROM port_state WHERE name NOT IN (SELECT name FROM fresh)"""
+
+
+LATEST_RUN = "(SELECT max(cycle_id) FROM poll_values)"
+ONE_RUN_DELTAS_CTE = DELTAS_CTE.replace(
+    "SELECT * FROM poll_values v\n", f"SELECT * FROM poll_values v WHERE v.cycle_id = {LATEST_RUN} AND\n"
+).replace("  WHERE NOT EXISTS (SELECT 1 FROM failed f", "  NOT EXISTS (SELECT 1 FROM failed f")
+
+WRITE_STATE_SQL = _state_after(DELTAS_CTE)
+ACCOUNTING_RUN_SQL = _state_after(ONE_RUN_DELTAS_CTE)
+
+GROUP_BACKFILL_SQL = f"""WITH {GROUP_LOAD_CTE},
+lastg AS (SELECT * FROM (SELECT g.*, row_number() OVER (PARTITION BY group_id ORDER BY slot DESC) AS rk_g FROM gledger g) WHERE rk_g = 1)
+SELECT c.id, c.contract_speed,
+  CASE WHEN l.group_id IS NULL THEN c.contract_remain ELSE l.contract_remain END AS contract_remain,
+  CASE WHEN l.group_id IS NULL THEN c.last_speed ELSE l.last_speed END AS last_speed,
+  CASE WHEN l.group_id IS NULL THEN c.last_upd ELSE l.last_upd END AS last_upd
+FROM contracts c LEFT JOIN lastg l ON l.group_id = c.id"""
+
+GROUP_SETTLEMENT_RUN_SQL = f"""WITH {ONE_RUN_DELTAS_CTE},
+members AS (SELECT v.name, v.group_id FROM inventory v JOIN contracts c ON c.id = v.group_id WHERE v.group_id > 0),
+sums AS (
+  SELECT m.group_id, sum(coalesce(d.d_in, ps.input - ps.input_p, 0)) AS si, sum(coalesce(d.d_out, ps.output - ps.output_p, 0)) AS so
+  FROM members m LEFT JOIN deltas d ON d.name = m.name LEFT JOIN port_state ps ON ps.name = m.name GROUP BY m.group_id
+),
+t AS (SELECT to_timestamp(floor({LATEST_RUN} / 300) * 300) AS t)
+SELECT c.id, c.contract_speed,
+  CAST(CASE WHEN s.group_id IS NULL THEN c.contract_remain
+       WHEN c.last_upd IS NOT NULL AND month(timezone('UTC', c.last_upd)) <> month(timezone('UTC', t.t))
+         THEN dayofmonth(last_day(timezone('UTC', t.t))) * 4320
+       WHEN coalesce(CAST(c.contract_speed AS DECIMAL(20,0)) * 300 > greatest(s.si, s.so) * 8, false) THEN c.contract_remain
+       ELSE c.contract_remain - 300 END AS BIGINT) AS contract_remain,
+  CASE WHEN s.group_id IS NULL THEN c.last_speed ELSE CAST(greatest(s.si, s.so) AS DOUBLE) * 8 / 300 END AS last_speed,
+  CASE WHEN s.group_id IS NULL THEN c.last_upd ELSE t.t END AS last_upd
+FROM contracts c LEFT JOIN sums s ON s.group_id = c.id, t"""
+
+POLL_INGEST_SQL = f"""
+WITH k AS ({DROP_FAILED_POLLS_SQL}),
+n AS (SELECT *, count(*) OVER (PARTITION BY routerip, cycle_id, batch_no, pos) AS c FROM k)
+SELECT routerip, cycle_id, poll_ts, batch_no, pos, oid, type, num, text, received_ts, CAST(timezone('UTC', poll_ts) AS DATE) AS day
+FROM n WHERE c = 1 AND type = 'Counter64' AND num IS NOT NULL
+  AND (starts_with(oid, '.1.3.6.1.2.1.31.1.1.1.6.') OR starts_with(oid, '.1.3.6.1.2.1.31.1.1.1.10.'))"""
+
+STREAM_POLL_HEALTH_SQL = """
+SELECT routerip, to_timestamp(floor(epoch(sent_ts) / 3600) * 3600) AS hour, count(*) AS n_requests,
+  count(*) FILTER (WHERE outcome = 'ok') AS n_ok, count(*) FILTER (WHERE outcome <> 'ok') AS n_failed
+FROM (SELECT DISTINCT * FROM poll_outcomes) GROUP BY ALL"""
+
+
+def _rate(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN '     nan' ELSE printf('%8.2f', CAST(round(CAST({col} AS DECIMAL(38,18)), 2) AS DOUBLE)) END"
+
+
+EXPORT_LOAD_REPORT_SQL = f"""
+SELECT name, bucket,
+  strftime(timezone('UTC', bucket), '%a %b ') || lpad(CAST(dayofmonth(timezone('UTC', bucket)) AS VARCHAR), 2, ' ')
+  || strftime(timezone('UTC', bucket), ' %H:%M:%S %Y') || ',' || {_rate('in_avg')} || ',' || {_rate('out_avg')} || ' ' AS line
+FROM ({AVERAGE_LOAD_SQL})"""
+
+SPEED_MISMATCH_SQL = speed_mismatch_sql(SAMPLES_CTE)
