@@ -40,6 +40,20 @@ def _opening_deltas(port_state: DataFrame) -> DataFrame:
     )
 
 
+def value_bounds(values: DataFrame, period: int = PERIOD) -> dict:
+    """First and last UTC day of a poll value table and its number of slots.
+
+    Every cycle of the samples lies in this range and the slot count bounds
+    the number of cycles; it needs only a scan of one column.
+    """
+    row = values.agg(
+        F.min(utc_date("poll_ts")).alias("lo"),
+        F.max(utc_date("poll_ts")).alias("hi"),
+        F.approx_count_distinct(F.floor(F.unix_seconds("poll_ts") / period), 0.01).alias("n"),
+    ).first()
+    return {"lo": row["lo"], "hi": row["hi"], "n": int(row["n"] * 1.05) + 1}
+
+
 def cycle_slots(deltas: DataFrame) -> DataFrame:
     """Every distinct slot in which any sample arrived, with its UTC day."""
     return deltas.select("slot").distinct().withColumn("_cday", utc_date("slot"))
@@ -56,6 +70,7 @@ def group_load(
     members: DataFrame,
     opening: DataFrame,
     period: int = PERIOD,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Per group and cycle: summed member deltas and the larger summed rate.
 
@@ -65,7 +80,8 @@ def group_load(
     (name, d_in, d_out; 0 when absent), which give the groups' opening sums.  The
     (group, cycle) grid is built by an equi-join on the UTC day between each
     group's days and the day's cycles, so no task sees more than one day's
-    cycles per group.
+    cycles per group.  ``bounds`` (first day, last day, most cycles) may be
+    given from a cheaper source; any range covering the cycles' days will do.
     """
     zero = F.lit(0).cast("decimal(21,0)")
     sums = (
@@ -82,7 +98,9 @@ def group_load(
         F.sum(F.col("d_out") - F.coalesce("prev_d_out", zero)).alias("ch_out"),
     )
     cycles = cycle_slots(deltas)
-    bounds = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if bounds is None:
+        row = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        bounds = None if row is None else {"lo": row["lo"], "hi": row["hi"], "n": row["n"]}
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "group_id bigint, slot timestamp, sum_in decimal(38,0), sum_out decimal(38,0), last_speed double")
     group_days = sums.select(

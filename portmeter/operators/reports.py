@@ -105,18 +105,27 @@ def port_utilisation_daily(ledger: DataFrame, inventory: DataFrame) -> DataFrame
     )
 
 
+def last_slot(samples: DataFrame, period: int = PERIOD):
+    """The slot of the newest sample (one aggregate row to the driver)."""
+    return samples.agg(F.max(F.timestamp_seconds(F.unix_seconds("poll_ts") - F.pmod(F.unix_seconds("poll_ts"), F.lit(period)))).alias("m")).first()["m"]
+
+
 def average_load(
-    spark: SparkSession, deltas: DataFrame, resolution: int = PERIOD, span: int = 3600
+    spark: SparkSession, deltas: DataFrame, resolution: int = PERIOD, span: int = 3600, last=None
 ) -> DataFrame:
     """Mean in and out bit rate per port and bucket over the last ``span`` seconds of data.
 
-    The window ends at the largest slot plus one resolution step.  Every port
-    with a sample gets every bucket; empty buckets are null.
+    The window ends at the largest slot plus one resolution step (``last``,
+    the largest slot, may be given, e.g. from :func:`last_slot` of the
+    samples, to avoid evaluating ``deltas`` twice).  Every port with a sample
+    gets every bucket; empty buckets are null.
     """
-    row = deltas.agg(F.max("slot").alias("m")).first()
-    if row is None or row["m"] is None:
+    if last is None:
+        row = deltas.agg(F.max("slot").alias("m")).first()
+        last = None if row is None else row["m"]
+    if last is None:
         return spark.createDataFrame([], "name string, bucket timestamp, in_avg double, out_avg double")
-    end = F.unix_seconds(F.lit(row["m"])) + resolution
+    end = F.unix_seconds(F.lit(last)) + resolution
     start = end - span
     n = span // resolution
     names = deltas.select("name").distinct()

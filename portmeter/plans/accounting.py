@@ -210,12 +210,17 @@ def distinct_ports_approx(spark: SparkSession, base: str) -> DataFrame:
     return reports.distinct_ports_approx(Inputs(spark, base).samples())
 
 
+def _average_load(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return reports.average_load(spark, i.deltas(), last=reports.last_slot(i.samples()))
+
+
 def average_load(spark: SparkSession, base: str) -> DataFrame:
-    return reports.average_load(spark, Inputs(spark, base).deltas())
+    return _average_load(spark, base)
 
 
 def export_load_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.load_lines(reports.average_load(spark, Inputs(spark, base).deltas()))
+    return reports.load_lines(_average_load(spark, base))
 
 
 def load_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -224,7 +229,7 @@ def load_report(spark: SparkSession, base: str, out: str | None = None) -> DataF
     Only the port name, times and rates reach the report; communities and
     other inventory fields are never joined in.
     """
-    lines = reports.load_lines(reports.average_load(spark, Inputs(spark, base).deltas()))
+    lines = reports.load_lines(_average_load(spark, base))
     store = VersionedTable(spark, f"{out or job_root(spark, 'load_report', base)}/lines")
     store.write(lines, 0)
     written = store.read(0)

@@ -17,7 +17,8 @@ LEDGER = ["group_id", "slot", "last_speed", "month_reset", "burst", "contract_re
 
 def _load(i: Inputs) -> DataFrame:
     members = groups.group_members(i.inventory, i.t.contracts)
-    return groups.group_load(i.spark, i.deltas(), members, groups.opening_deltas(i.t.port_state))
+    bounds = groups.value_bounds(i.t.poll_values)
+    return groups.group_load(i.spark, i.deltas(), members, groups.opening_deltas(i.t.port_state), bounds=bounds)
 
 
 def group_load(spark: SparkSession, base: str) -> DataFrame:
