@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portmeter.functions.net import counter_oid, inet_ntoa
+from portmeter.session import shared_root
 
 PORT_COLUMNS = ["name", "routerip", "ref", "ifname", "ifip", "group_id", "contract_speed"]
 DEFAULT_COMMUNITY = "load"  # read community used when a router has none of its own
@@ -108,10 +109,32 @@ def counter_oids(bindings: DataFrame) -> DataFrame:
 def poll_batches(oids: DataFrame, max_oids: int = MAX_OIDS) -> DataFrame:
     """Split each router's counter OIDs into requests of at most ``max_oids``, the last shorter.
 
-    Rows are numbered per router by name (binary order), snmpid, then in before out.
+    Rows are numbered per router by name (binary order), snmpid, then in before
+    out.  The numbering needs no window over a router: a global sort range-
+    partitions the rows, so even a router holding most ports is spread over
+    many tasks.  A row's number is its position inside its sorted partition
+    plus the router's rows in earlier partitions, taken from a small table of
+    (router, partition) counts.  The sorted rows are checkpointed (an
+    inventory-sized write) so that both uses see the same partitions.
     """
-    w = Window.partitionBy("routerip").orderBy("name", "snmpid", F.col("direction") == "out")
-    numbered = oids.withColumn("i", F.row_number().over(w) - 1).withColumn(
+    keys = ["routerip", "name", "snmpid", "_out"]
+    ordered = (
+        oids.withColumn("_out", F.col("direction") == "out")
+        .orderBy(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    ordered = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # The sort samples its input to choose range boundaries, so two evaluations
+    # may cut partitions differently; counts and rows must come from one
+    # materialised ordering.  It is checkpointed in the shared folder.
+    shared_root(oids.sparkSession)
+    ordered = ordered.checkpoint()
+    parts = ordered.groupBy("routerip", "_pid").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("routerip").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = ordered.join(parts.select("routerip", "_pid", "_first", "_before"), ["routerip", "_pid"], "inner")
+    numbered = numbered.withColumn("i", F.col("_local") - F.col("_first") + F.col("_before")).withColumn(
         "batch_no", (F.col("i") / max_oids).cast("int")
     )
     return (
