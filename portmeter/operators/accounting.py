@@ -241,7 +241,7 @@ def port_ledger(
     vol_out = F.when(first, F.col("_f_vol_out")).otherwise(F.col("_lv_out"))
     prev_d_in = F.when(first, F.col("_prev_d_in")).when(F.col("_rn") == 2, F.col("_f_d_in")).otherwise(F.col("_lprev_d_in"))
     prev_d_out = F.when(first, F.col("_prev_d_out")).when(F.col("_rn") == 2, F.col("_f_d_out")).otherwise(F.col("_lprev_d_out"))
-    extra = [c for c in ("routerip", "received_ts", "contract_speed") if c in s.columns]
+    extra = [c for c in ("routerip", "received_ts", "contract_speed", "group_id") if c in s.columns]
     return j.select(
         KEY,
         "cycle_id",

@@ -92,11 +92,24 @@ def group_load(
             F.sum(F.coalesce("d_out", zero)).alias("open_out"),
         )
     )
-    member_deltas = deltas.join(members, "name", "inner")
-    changes = member_deltas.groupBy("group_id", "slot").agg(
-        F.sum(F.col("d_in") - F.coalesce("prev_d_in", zero)).alias("ch_in"),
-        F.sum(F.col("d_out") - F.coalesce("prev_d_out", zero)).alias("ch_out"),
-    )
+    change = {
+        "ch_in": F.sum(F.col("d_in") - F.coalesce("prev_d_in", zero)),
+        "ch_out": F.sum(F.col("d_out") - F.coalesce("prev_d_out", zero)),
+    }
+    if "group_id" in deltas.columns:
+        # Rows carry their port's group: aggregate per (group, slot) first, then
+        # keep the valid groups, so the per-poll rows never shuffle by port.
+        valid = members.select("group_id").distinct()
+        changes = (
+            deltas.filter(F.col("group_id") > 0)
+            .groupBy("group_id", "slot")
+            .agg(*[v.alias(k) for k, v in change.items()])
+            .join(valid, "group_id", "inner")
+        )
+    else:
+        changes = deltas.join(members, "name", "inner").groupBy("group_id", "slot").agg(
+            *[v.alias(k) for k, v in change.items()]
+        )
     cycles = cycle_slots(deltas)
     if bounds is None:
         row = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi"), F.count(F.lit(1)).alias("n")).first()

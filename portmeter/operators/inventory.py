@@ -74,13 +74,13 @@ def resolve_ports(ports: DataFrame, ifaces: DataFrame) -> DataFrame:
 def port_bindings(inventory: DataFrame, bindings: DataFrame) -> DataFrame:
     """The interface accounting reads for each inventory port: its smallest bound ``snmpid``.
 
-    The port's ``contract_speed`` rides along, so samples carry it and the
-    ledger never joins the inventory on its per-poll rows.
+    The port's ``contract_speed`` and ``group_id`` ride along, so samples
+    carry them and the ledger never joins the inventory on its per-poll rows.
     """
     return (
-        inventory.select("name", "routerip", "contract_speed")
+        inventory.select("name", "routerip", "contract_speed", "group_id")
         .join(bindings, ["name", "routerip"], "inner")
-        .groupBy("name", "routerip", "contract_speed")
+        .groupBy("name", "routerip", "contract_speed", "group_id")
         .agg(F.min("snmpid").alias("snmpid"))
     )
 

@@ -54,17 +54,15 @@ def _counter_pick(values: DataFrame, port_bindings: DataFrame) -> DataFrame:
     port OIDs on (routerip, oid) first, so only counter rows of billed ports
     reach the aggregation on (name, cycle_id).
     """
-    speed = "contract_speed" in port_bindings.columns
-    keep = ["name", "routerip", "oid", "direction"] + (["contract_speed"] if speed else [])
-    oids = counter_oids(port_bindings).select(*keep)
+    carried = [c for c in ("contract_speed", "group_id") if c in port_bindings.columns]
+    oids = counter_oids(port_bindings).select("name", "routerip", "oid", "direction", *carried)
     row = F.struct("type", "num", "poll_ts", "received_ts")
     at = F.struct("batch_no", "pos")
     aggs = [
         F.max_by(row, F.when(F.col("direction") == "in", at)).alias("vin"),
         F.max_by(row, F.when(F.col("direction") == "out", at)).alias("vout"),
     ]
-    if speed:
-        aggs.append(F.max("contract_speed").alias("contract_speed"))
+    aggs += [F.max(c).alias(c) for c in carried]
     return (
         values.select("routerip", "cycle_id", "batch_no", "pos", "oid", "type", "num", "poll_ts", "received_ts")
         .join(oids, ["routerip", "oid"], "inner")
@@ -90,7 +88,7 @@ def attach_counters(values: DataFrame, outcomes: DataFrame, port_bindings: DataF
     vin, vout = F.col("vin"), F.col("vout")
     ok = vin.isNotNull() & vout.isNotNull() & (vin["type"] != "OctetString") & (vout["type"] != "OctetString")
     coerced = ~(_is_integer(vin["type"]) & vin["num"].isNotNull() & _is_integer(vout["type"]) & vout["num"].isNotNull())
-    extra = ["contract_speed"] if "contract_speed" in picked.columns else []
+    extra = [c for c in ("contract_speed", "group_id") if c in picked.columns]
     return picked.filter(ok).select(
         "name",
         "routerip",
