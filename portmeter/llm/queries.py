@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portmeter.llm import packing, storage, token_files
+from portmeter.llm import language_id, packing, storage, token_files
 from portmeter.llm.tokens import tokenizer_path
 
 
@@ -22,3 +23,15 @@ def token_files_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place all documents in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def _held_out(parts: int) -> Column:
+    """Whether a document is kept from training: the CRC-32 of its id, as text, leaves 2 when divided by ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2, F.lit(False))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document with a model learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _held_out(4))
+    model = language_id.fit(docs.where("not held_out"), tokenizer_path("piece_bpe_32k.model"))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
