@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portmeter.llm.storage import written
-from portmeter.llm.words import BYTE_CODES, WordTable, chunks, mix, word_spans
+from portmeter.llm.words import BYTE_CODES, WordTable, chunks, mix, word_spans, worker_table
 
 #: Longer words are scored in blocks of this many bytes; segmentations don't reach over a block's end.
 BLOCK = 40
@@ -159,20 +159,14 @@ def fit(docs: DataFrame, model_file: str, rows_per_language: int = 2000, rounds:
     return LanguageModel(pieces, languages, np.log([sizes[k] / total for k in languages]), probs)
 
 
-_scorers: dict[str, WordTable] = {}
-
-
 def _scorer(model: LanguageModel) -> WordTable:
-    if model.name not in _scorers:
-        lattice, width = Lattice(model.pieces), len(model.languages)
+    lattice, width = Lattice(model.pieces), len(model.languages)
 
-        def make(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            scores = lattice.score([w.decode().lower().encode() for w in words], model.probs)
-            return scores.ravel(), np.full(len(words), width)
+    def make(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        scores = lattice.score([w.decode().lower().encode() for w in words], model.probs)
+        return scores.ravel(), np.full(len(words), width)
 
-        _scorers.clear()
-        _scorers[model.name] = WordTable(make, np.float32, most=4_000_000 // max(width, 4))
-    return _scorers[model.name]
+    return WordTable(make, np.float32, most=4_000_000 // max(width, 4))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -187,7 +181,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letters = "_has_letter"
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _scorer(model)
+        table = worker_table(model.name, lambda: _scorer(model))
         for b in batches:
             sums = [np.zeros((0, width))]
             for data, bounds in chunks(b["text"]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmeter.llm import language_id, packing, storage, token_files
+from portmeter.llm import language_id, packing, storage, text_model, token_files
 from portmeter.llm.tokens import tokenizer_path
 
 
@@ -35,3 +35,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").withColumn("held_out", _held_out(4))
     model = language_id.fit(docs.where("not held_out"), tokenizer_path("piece_bpe_32k.model"))
     return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with models learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(7).alias("held_out"))
+    return text_model.TextModel(docs.where("not held_out")).score(docs, ["doc_id", "held_out"])

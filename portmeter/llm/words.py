@@ -105,11 +105,11 @@ class WordTable:
         self.at: dict[int, int] = {}
         self.starts, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.dtype)
 
-    def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words' numbers one after another, and how many each word has."""
+    def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The words' numbers one after another, and how many each word has; ``keys``: their hashes, if at hand."""
         if len(self.at) > self.most:
             self._clear()
-        distinct, first, where = np.unique(hashes(data, starts, ends), return_index=True, return_inverse=True)
+        distinct, first, where = np.unique(hashes(data, starts, ends) if keys is None else keys, return_index=True, return_inverse=True)
         known = np.fromiter(map(self.at.get, distinct.tolist(), [-1] * len(distinct)), np.int64, len(distinct))
         if len(new := np.flatnonzero(known < 0)):
             raw = data.tobytes()
@@ -123,3 +123,14 @@ class WordTable:
         sizes = self.sizes[row]
         out = np.repeat(self.starts[row] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
         return self.pool[out], sizes
+
+
+_worker_tables: dict[str, WordTable] = {}
+
+
+def worker_table(name: str, build: Callable[[], WordTable]) -> WordTable:
+    """The table called ``name``, kept by this worker until it needs another, so that later tasks can use it."""
+    if name not in _worker_tables:
+        _worker_tables.clear()
+        _worker_tables[name] = build()
+    return _worker_tables[name]
