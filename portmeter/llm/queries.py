@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmeter.llm import language_id, packing, storage, text_model, token_files
+from portmeter.llm import language_id, packing, similar_texts, storage, text_model, token_files
 from portmeter.llm.tokens import tokenizer_path
 
 
@@ -41,3 +41,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with models learned from six sevenths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(7).alias("held_out"))
     return text_model.TextModel(docs.where("not held_out")).score(docs, ["doc_id", "held_out"])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all documents whose five-word shingles overlap by 80 %, and name each one's group."""
+    return similar_texts.similar_texts(_table(spark, folder, "documents"))
