@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmeter.llm import language_id, packing, similar_texts, storage, text_model, token_files
+from portmeter.llm import embedding_links, language_id, mixing, nearest_vectors, packing, similar_texts, storage, text_model, token_counts, token_files, url_rules
 from portmeter.llm.tokens import tokenizer_path
 
 
@@ -46,3 +46,37 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Link all documents whose five-word shingles overlap by 80 %, and name each one's group."""
     return similar_texts.similar_texts(_table(spark, folder, "documents"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    rules = [
+        url_rules.Rule("allow", "org/"),
+        url_rules.Rule("block", "example.org/es/"),
+        url_rules.Rule("block", "example.org/en/1"),
+        url_rules.Rule("allow", "com/fr/"),
+        url_rules.Rule("block", "com/de/"),
+    ]
+    return url_rules.judge(_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample all documents so that small sources and languages weigh more than they do in the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    return mixing.sample_to_mix(docs).drop("text")
+
+
+def sentence_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every sentence of all documents as they fall in the whole texts."""
+    return token_counts.section_tokens(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group vectors of one label whose cosine is at least 0.93; the smallest id of each group stays."""
+    return embedding_links.link(_table(spark, folder, "embeddings"), cosine=0.93)
