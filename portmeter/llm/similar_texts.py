@@ -191,6 +191,18 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 4000) -> DataFr
     return found.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without near copies: the row with the smallest ``doc_id`` of each group of similar texts stays.
+
+    Of rows that share a ``doc_id``, one stays.  Rows without one can't be told apart and all stay.
+    """
+    groups = written(similar_texts(docs).select("doc_id", "component_id"), "text_groups")
+    kept = docs.join(small(groups.where("doc_id != component_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    repeated = small(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def _as_nodes(pairs: DataFrame, node: DataFrame) -> DataFrame:
     a, b = node.select(F.col("h1").alias("h"), F.col("node").alias("a")), node.select(F.col("h1").alias("first"), F.col("node").alias("b"))
     return pairs.join(a, "h").join(b, "first").select("a", "b").where("a != b")
