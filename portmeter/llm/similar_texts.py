@@ -8,13 +8,16 @@ its own number of segments.  What a set emits is allocated by cost, cheapest
 first, until its segments outnumber the possible differences:
 
 0. segments that hold a shingle which isn't common in the corpus;
-1. all segments;
-2. fewer, larger segments with their one-deletion neighbourhoods, each of which
+1. the same of twice as many segments;
+2. every shingle that isn't common, by itself;
+3. all segments, for texts made of common passages or with many near copies;
+4. fewer, larger segments with their one-deletion neighbourhoods, each of which
    can only be hidden by two differences;
-3. every shingle by itself.
+5. every shingle by itself.
 
 A pair is certain to meet at the first step that suffices for either set.
-Candidates are compared exactly, on whole sets of 64-bit shingle hashes.
+Candidates whose shingles are spread too differently over a few bins can't be
+similar.  The others are compared exactly, on whole sets of 64-bit shingle hashes.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ from portmeter.llm.components import connected_components
 from portmeter.llm.storage import written
 from portmeter.llm.words import chunks, hashes, mix, word_spans
 
-SETS = "doc_id long, n_shingles long, h1 long, h2 long"
+SETS = "doc_id long, n_shingles long, h1 long, h2 long, bins binary"
+BINS = 64
 #: Smallest set sizes of the bands; no two different sets below 4 shingles are similar enough.
 BANDS = np.unique(np.concatenate([[1, 4], np.ceil(4 * 1.8 ** np.arange(1, 60)).astype(np.int64)]))
 _SALTS = [np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A99, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -65,6 +69,11 @@ class Shingles:
         ends = np.cumsum(self.size)
         return running[ends] - running[ends - self.size]
 
+    def bins(self) -> np.ndarray:
+        """How many of each text's shingles fall in each of ``BINS`` bins, 255 at most."""
+        at = self.doc * BINS + (self.value >> np.uint64(20)).astype(np.int64) % BINS
+        return np.minimum(np.bincount(at, minlength=len(self.size) * BINS), 255).astype(np.uint8)
+
 
 def segment_keys(value: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, key) of all segments that the texts emit in their ``band``; ``common``: whether a shingle is frequent."""
@@ -75,24 +84,24 @@ def segment_keys(value: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.
     while left.any():
         mine = left[doc]
         v, d = value[mine], doc[mine]
-        segments = np.maximum(top // (7 if step == 2 else 4), top // 9 + 2).astype(np.uint64)
-        place = v if step == 3 else (v >> np.uint64(32)) * segments[d] >> np.uint64(32)
+        segments = np.maximum(top // (4, 2, 1, 4, 7, 1)[step], top // 9 + 2).astype(np.uint64)
+        place = v if step in (2, 5) else (v >> np.uint64(32)) * segments[d] >> np.uint64(32)
         new = np.ones(len(d), bool)
         new[1:] = (place[1:] != place[:-1]) | (d[1:] != d[:-1])
         start = np.flatnonzero(new)
         salt = mix(place[start] + band[d[start]].astype(np.uint64) * _SALTS[0] + mix(np.full(1, step, np.uint64)))
         part = mix(v ^ _SALTS[2])
         sums, n = np.add.reduceat(part, start), np.diff(np.append(start, len(d)))
-        holds = np.ones(len(start), bool) if step else ~np.logical_and.reduceat(common[mine], start)
+        holds = np.ones(len(start), bool) if step > 2 else ~np.logical_and.reduceat(common[mine], start)
         texts.append(d[start[holds]])
         keys.append(mix(sums[holds] + salt[holds]))
-        units = np.bincount(d[start], holds * np.where((n > 1) & (step == 2), 2, 1), len(size))
-        if step == 2:
+        units = np.bincount(d[start], holds * np.where((n > 1) & (step == 4), 2, 1), len(size))
+        if step == 4:
             segment = np.repeat(np.arange(len(start)), n)
             several = n[segment] > 1
             texts.append(d[several])
             keys.append(mix(sums[segment[several]] - part[several] + salt[segment[several]]))
-        left &= (units <= differences) & (step < 3)
+        left &= (units <= differences) & (step < 5)
         step += 1
     return np.concatenate([np.zeros(0, np.int64), *texts]), np.concatenate([np.zeros(0, np.uint64), *keys])
 
@@ -101,7 +110,7 @@ def _similar(both: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np
     return 100 * both >= percent * (a + b - both)
 
 
-def similar_texts(docs: DataFrame, words: int = 5, sample: int = 4000) -> DataFrame:
+def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     Texts are lower-cased (A-Z) and split at ASCII white space.  A text's set is
@@ -122,11 +131,12 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 4000) -> DataFr
             for data, bounds in chunks(b["text"]):
                 s = Shingles(data, bounds, words)
                 h = [pa.array(s.total(mix(s.value ^ _SALTS[k])).view(np.int64)) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(done, len(s.size)), pa.array(s.size), *h], ["doc_id", "n_shingles", "h1", "h2"])
+                bins = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BINS), len(s.size), [None, pa.py_buffer(s.bins())]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(done, len(s.size)), pa.array(s.size), *h, bins], ["doc_id", "n_shingles", "h1", "h2", "bins"])
                 done += len(s.size)
 
     sets = written(texts.mapInArrow(summarise, SETS), "shingle_sets")
-    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("node")), "shingle_classes")
+    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("node"), F.max("bins").alias("bins")), "shingle_classes")
     common = _common_shingles(texts, words, sample / max(1, sets.count()))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +185,8 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 4000) -> DataFr
     # First each set with the one that it meets most often, then what still joins different components.
     nearest = met.groupBy("h", "first").count().groupBy("h").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
     pairs = _as_nodes(nearest, node)
-    links = compared(texts, pairs, words)
+    spread = classes.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.max("bins").alias("bins"), F.count("*").alias("texts"))
+    links = compared(texts, plausible(pairs, spread), words)
     parts = connected_components(links)
     members = met.select("key", "h").union(met.select("key", F.col("first").alias("h")).distinct())
     members = members.join(node, F.col("h") == F.col("h1")).select("key", "node").join(parts, "node", "left")
@@ -184,10 +195,10 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 4000) -> DataFr
     members = members.join(mixed, "key")
     other = members.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
     across = members.join(other, "key").where("part < other").select(F.col("node").alias("a"), "b").distinct()
-    more = compared(texts, across, words)
+    more = compared(texts, plausible(across, spread), words)
     parts = connected_components(links.union(more))
 
-    found = sets.join(classes, ["h1", "h2", "n_shingles"], "left").join(parts, "node", "left")
+    found = sets.drop("bins").join(classes.drop("bins"), ["h1", "h2", "n_shingles"], "left").join(parts, "node", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
@@ -208,7 +219,7 @@ def _as_nodes(pairs: DataFrame, node: DataFrame) -> DataFrame:
     return pairs.join(a, "h").join(b, "first").select("a", "b").where("a != b")
 
 
-def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 5) -> np.ndarray:
+def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 4) -> np.ndarray:
     """Shingles of at least ``least`` different texts in a hash sample of the corpus."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +233,24 @@ def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 5)
     return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def plausible(pairs: DataFrame, spread: DataFrame) -> DataFrame:
+    """``pairs`` without those whose bins differ by more than similar sets of their sizes can.
+
+    Ids that stand for several texts are left to the exact comparison.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x, y = (np.frombuffer(b"".join(b[c].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for c in ("bins_a", "bins_b"))
+            close = np.abs(x - y).sum(axis=1) * 9 <= b["size_a"].to_numpy() + b["size_b"].to_numpy()
+            yield b.select(["a", "b"]).filter(pa.array(close | (b["texts"].to_numpy() > 2)))
+
+    for side in ("a", "b"):
+        own = spread.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "bins", "texts")])
+        pairs = pairs.join(own, side)
+    return pairs.withColumn("texts", F.col("texts_a") + F.col("texts_b")).mapInArrow(keep, "a long, b long")
+
+
 def compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     """Those of ``pairs`` (document ids ``a``, ``b``) whose whole shingle sets are similar enough."""
     pairs = written(pairs, "text_pairs")

@@ -55,8 +55,11 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, where = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(where, counts, len(distinct)).astype(np.int64)
+    """Distinct keys, in order, and the sum of the counts of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -132,7 +135,7 @@ class ContextTree:
 class TextModel:
     """What training text showed: totals, counts of all words (a table), and the parts that tasks hold in memory."""
 
-    def __init__(self, docs: DataFrame, most_words: int = 200_000, most_grams: int = 1_500_000, most_languages: int = 8):
+    def __init__(self, docs: DataFrame, most_words: int = 200_000, most_grams: int = 600_000, most_languages: int = 8):
         """Learn from every whole ``text`` of ``docs``; null counts as empty.
 
         ``lang`` only groups the training texts; beyond ``most_languages``, the
@@ -251,8 +254,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raw = data.tobytes()
                 spelled.update(zip(keys.tolist(), [raw[i:j] for i, j in zip(starts[first].tolist(), ends[first].tolist())]))
             words, n = summed(*map(np.concatenate, zip(*found)))
-            keys, sizes = grams([spelled[k] for k in words.tolist()])
-            keys, times = summed(np.append(keys, np.uint64(END_GRAM)), np.append(np.repeat(n, sizes), len(texts)))
+            parts = [(np.array([END_GRAM], np.uint64), np.array([len(texts)]))]
+            for at in range(0, len(words), 20_000):  # blocks that fit the processor's cache
+                keys, sizes = grams([spelled[k] for k in words[at : at + 20_000].tolist()])
+                parts.append(summed(keys, np.repeat(n[at : at + 20_000], sizes)))
+            keys, times = summed(*map(np.concatenate, zip(*parts)))
             keys |= np.uint64(own << LANGUAGE_AT)
             for kind, k, c in ((WORD, words, n), (GRAM, keys, times), (TEXT, np.zeros(1, np.uint64), np.array([len(texts)]))):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), kind, np.int32)), pa.array(k.view(np.int64)), pa.array(c, pa.int64())], ["kind", "key", "n"])
