@@ -62,6 +62,7 @@ COUNTER64 = 0x46
 OPAQUE_FLOAT = 0x78
 OPAQUE_DOUBLE = 0x79
 EXCEPTIONS = {0x80: "NoSuchObject", 0x81: "NoSuchInstance", 0x82: "EndOfMibView"}
+MAX_32_BIT = 2**32 - 1
 UNSIGNED = {COUNTER32: "Counter32", GAUGE32: "Gauge32", COUNTER64: "Counter64"}
 EXTENSION = 0x1F  # low bits of a tag byte announcing that the type is in the next byte
 
@@ -181,12 +182,12 @@ def _value(buf: bytes, start: int, end: int) -> dict:
             out.update(type="IPAddress", text=str(ipaddress.IPv6Address(bytes(body))))
     elif tag in UNSIGNED:
         v = _unsigned(body)
-        if v is not None:
+        if v is not None and (v <= MAX_32_BIT or tag == COUNTER64):
             out.update(type=UNSIGNED[tag], num=Decimal(v))
     elif tag == TIME_TICKS:
         v = _unsigned(body)
-        if v is not None:
-            out.update(type="TimeTicks", num=Decimal(v & 0xFFFFFFFF))
+        if v is not None and v <= MAX_32_BIT:
+            out.update(type="TimeTicks", num=Decimal(v))
     elif tag == OPAQUE:
         if length == 0:
             return out
@@ -269,7 +270,7 @@ def _pdu(buf: bytes, i: int, end: int, msg: dict) -> None:
             "agent_address": agent,
             "generic_trap": generic,
             "specific_trap": specific,
-            "uptime": None if uptime is None else uptime & 0xFFFFFFFF,
+            "uptime": None if uptime is None or uptime > MAX_32_BIT else uptime,
         }
         msg["varbinds"] = _varbinds(buf, ts_e, e)
         return

@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from portmeter.functions.timefn import PERIOD, date_allowance, utc_date, utc_month_number
 
 
-MAX_BROADCAST_CYCLES = 2_000_000  # cycles (about 19 years of 300 s slots) that may be broadcast
-
-
 def group_members(inventory: DataFrame, contracts: DataFrame) -> DataFrame:
     """(name, group_id) of inventory ports on a known shared contract with id > 0."""
     ids = contracts.filter(F.col("id") > 0).select(F.col("id").alias("group_id")).distinct()
@@ -40,18 +37,13 @@ def _opening_deltas(port_state: DataFrame) -> DataFrame:
     )
 
 
-def value_bounds(values: DataFrame, period: int = PERIOD) -> dict:
-    """First and last UTC day of a poll value table and its number of slots.
-
-    Every cycle of the samples lies in this range and the slot count bounds
-    the number of cycles; it needs only a scan of one column.
-    """
+def value_bounds(values: DataFrame) -> dict:
+    """First and last UTC day of a poll value table, from a scan of one column."""
     row = values.agg(
         F.min(utc_date("poll_ts")).alias("lo"),
         F.max(utc_date("poll_ts")).alias("hi"),
-        F.approx_count_distinct(F.floor(F.unix_seconds("poll_ts") / period), 0.01).alias("n"),
     ).first()
-    return {"lo": row["lo"], "hi": row["hi"], "n": int(row["n"] * 1.05) + 1}
+    return {"lo": row["lo"], "hi": row["hi"]}
 
 
 def cycle_slots(deltas: DataFrame) -> DataFrame:
@@ -112,19 +104,15 @@ def group_load(
         )
     cycles = cycle_slots(deltas)
     if bounds is None:
-        row = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        bounds = None if row is None else {"lo": row["lo"], "hi": row["hi"], "n": row["n"]}
+        row = cycles.agg(F.min("_cday").alias("lo"), F.max("_cday").alias("hi")).first()
+        bounds = None if row is None else {"lo": row["lo"], "hi": row["hi"]}
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "group_id bigint, slot timestamp, sum_in decimal(38,0), sum_out decimal(38,0), last_speed double")
     group_days = sums.select(
         "group_id", "open_in", "open_out",
         F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("_cday"),
     )
-    # Cycles are bounded by the time span (at most one per run and slot), not by
-    # the data volume; below the checked bound they are broadcast so each task
-    # expands its own groups.  Above it the join stays an equi-join on the day.
-    small = bounds["n"] <= MAX_BROADCAST_CYCLES
-    grid = group_days.join(F.broadcast(cycles) if small else cycles, "_cday", "inner").drop("_cday")
+    grid = group_days.join(cycles, "_cday", "inner").drop("_cday")
     w = Window.partitionBy("group_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     g = grid.join(changes, ["group_id", "slot"], "left")
     g = g.withColumn("sum_in", (F.col("open_in") + F.sum(F.coalesce("ch_in", zero)).over(w)).cast("decimal(38,0)"))

@@ -138,24 +138,27 @@ def accounting_resume(spark: SparkSession, base: str, cutoff: int | None = None,
     When no state of runs up to ``cutoff`` (default: the middle run) has been
     written yet, it is first produced by a backfill of those runs.  The
     continuation reads only runs after the state's version, appends their
-    ledger rows and commits a new state version.
+    ledger rows and commits a new state version; the rows after ``cutoff`` are
+    returned.  When no run follows, nothing is written.
     """
     i = Inputs(spark, base)
     root = out or job_root(spark, "accounting_resume", base)
     c = middle_cycle(i.t.poll_values) if cutoff is None else int(cutoff)
     states = VersionedTable(spark, f"{root}/state")
     found = states.latest(at_most=c)
-    if found is None or found[0] != c:
+    if found is None:
         early_v = i.t.poll_values.filter(F.col("cycle_id") <= c)
         early_o = i.t.poll_outcomes.filter(F.col("cycle_id") <= c)
         _backfill(i, root, early_v, early_o, i.t.port_state, c)
     version, _ = states.latest(at_most=c)
+    final = latest_cycle(i.t.poll_values)
+    if final <= version:  # nothing follows; the stored ledger and state stay as they are
+        return VersionedTable(spark, f"{root}/ledger").read(version).select(*acc.LEDGER_COLUMNS).limit(0)
     state = states.read(version, PORT_STATE)
     late_v = i.t.poll_values.filter(F.col("cycle_id") > version)
     late_o = i.t.poll_outcomes.filter(F.col("cycle_id") > version)
-    final = latest_cycle(i.t.poll_values)
     ledger, _ = _backfill(i, root, late_v, late_o, state, final)
-    return ledger.select(*acc.LEDGER_COLUMNS)
+    return ledger.select(*acc.LEDGER_COLUMNS).filter(F.col("cycle_id") > c)
 
 
 def _ledger_for_reports(spark: SparkSession, base: str) -> tuple[Inputs, DataFrame]:

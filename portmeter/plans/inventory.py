@@ -9,9 +9,11 @@ from portmeter.sources.tables import Tables
 from portmeter.sources.versioned import VersionedTable, job_root
 
 
-def read_inventory(spark: SparkSession, base: str) -> DataFrame:
-    """Billed ports with declared types, one row per name whose rows all agree."""
-    return inv.read_inventory(Tables(spark, base).ports)
+def read_inventory(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Billed ports with declared types, one row per name whose rows all agree; the other names are reported."""
+    ports = Tables(spark, base).ports
+    VersionedTable(spark, f"{out or job_root(spark, 'read_inventory', base)}/conflicts").write(inv.inventory_conflicts(ports), 0)
+    return inv.read_inventory(ports)
 
 
 def inventory_validation(spark: SparkSession, base: str) -> DataFrame:

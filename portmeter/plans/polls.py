@@ -22,8 +22,8 @@ def numeric_values(spark: SparkSession, base: str) -> DataFrame:
     return polls.numeric_values(Tables(spark, base).poll_values)
 
 
-def attach_counters(spark: SparkSession, base: str, out: str | None = None, report: bool = False) -> DataFrame:
-    """The samples table; with ``report``, rejected port runs are written with their reason."""
+def attach_counters(spark: SparkSession, base: str, out: str | None = None, report: bool = True) -> DataFrame:
+    """The samples table; rejected port runs are written with their reason unless ``report`` is off."""
     i = Inputs(spark, base)
     if report:
         rejected = polls.rejected_samples(i.t.poll_values, i.t.poll_outcomes, i.port_bindings)

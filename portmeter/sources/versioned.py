@@ -10,6 +10,8 @@ is never seen, and nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
 
@@ -25,13 +27,14 @@ COMMIT = T.StructType(
         T.StructField("attempt", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_ms", T.LongType()),
+        T.StructField("schema", T.StringType()),
     ]
 )
 
 
 def job_root(spark: SparkSession, job: str, inputs: str) -> str:
-    """Output folder of a job for one input folder, below the shared folder."""
-    tag = "".join(ch if ch.isalnum() else "_" for ch in inputs.rstrip("/"))[-80:]
+    """Output folder of a job for one input folder, below the shared folder; different inputs never share one."""
+    tag = hashlib.sha256(inputs.rstrip("/").encode()).hexdigest()
     return f"{shared_root(spark)}/portmeter/{job}/{tag}"
 
 
@@ -51,7 +54,7 @@ class VersionedTable:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         record = self.spark.createDataFrame(
-            [(int(version), attempt, path, int(time.time() * 1000))], COMMIT
+            [(int(version), attempt, path, int(time.time() * 1000), df.schema.json())], COMMIT
         )
         record.coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_commits/version={int(version)}/attempt={attempt}"
@@ -121,31 +124,17 @@ class VersionedTable:
         return out
 
     def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:
-        """The committed data of ``version`` (default: the newest version)."""
-        if version is None:
-            found = self.latest()
-            if found is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            path = found[1]
-        else:
-            path = self.path_of(version)
-            if path is None:
-                raise FileNotFoundError(f"version {version} is not committed under {self.root}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-
-
-def write_plain(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write a side output (quarantine, rejects, reports) once into a new attempt folder."""
-    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/attempt={attempt}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+        """The committed data of ``version`` (default: the newest), with the schema it was written with.
+
+        An output without rows so reads back as an empty table.
+        """
+        c = self._commits()
+        if c is not None and version is not None:
+            c = c.filter(F.col("version") == int(version))
+        row = None if c is None else c.orderBy(F.desc("version"), F.desc("committed_ms"), F.desc("attempt")).first()
+        if row is None:
+            raise FileNotFoundError(f"version {'of any number' if version is None else version} is not committed under {self.root}")
+        return self.spark.read.schema(schema or T.StructType.fromJson(json.loads(row["schema"]))).parquet(row["path"])
 
 
 def write_text_by_key(df: DataFrame, key: str, order: str, line: str, root: str) -> str:
