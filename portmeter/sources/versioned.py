@@ -1,7 +1,7 @@
 """Versioned, append-only table writes with completion markers.
 
 A table lives in a folder ``root``.  Each write of version ``v`` goes to a
-new attempt folder ``root/data/version=v/attempt=<id>``; once the data is
+new attempt folder ``root/data/stored_version=v/attempt=<id>``; once the data is
 complete a one-row commit record is written under ``root/_commits``.  Readers
 take the newest committed attempt of the wanted version, so a rerun of the
 same version replaces what readers see without duplicating it, a failed write
@@ -48,7 +48,7 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as ``version`` and commit it; returns the data path."""
         attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/data/version={int(version)}/attempt={attempt}"
+        path = f"{self.root}/data/stored_version={int(version)}/attempt={attempt}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -90,38 +90,23 @@ class VersionedTable:
         )
         return None if row is None else row["path"]
 
-    def committed(self, below: int | None = None) -> list[tuple[int, str]]:
-        """(version, path) of the newest attempt of every committed version, oldest first.
+    def read_all(self, schema: T.StructType, below: int | None = None, with_version: bool = False) -> DataFrame:
+        """All committed versions (each at its newest attempt) as one DataFrame.
 
-        One small row per version reaches the driver.
+        The plan is one scan joined with the commit records, however many versions there are.
         """
         c = self._commits()
+        wanted = [F.col(n) for n in schema.fieldNames()] + ([F.col("stored_version").alias("version")] if with_version else [])
+        placed = T.StructType([*schema.fields, T.StructField("stored_version", T.LongType()), T.StructField("attempt", T.StringType())])
         if c is None:
-            return []
-        if below is not None:
-            c = c.filter(F.col("version") < below)
-        rows = (
-            c.groupBy("version")
-            .agg(F.max_by("path", F.struct("committed_ms", "attempt")).alias("path"))
-            .orderBy("version")
-            .collect()
+            return self.spark.createDataFrame([], placed).select(wanted)
+        newest = c.groupBy(F.col("version").alias("stored_version")).agg(
+            F.max_by("attempt", F.struct("committed_ms", "attempt")).alias("attempt")
         )
-        return [(r["version"], r["path"]) for r in rows]
-
-    def read_all(self, schema: T.StructType, below: int | None = None, with_version: bool = False) -> DataFrame:
-        """All committed versions (each at its newest attempt) as one DataFrame."""
-        found = self.committed(below)
-        if not found:
-            df = self.spark.createDataFrame([], schema)
-            return df.withColumn("version", F.lit(None).cast("long")) if with_version else df
-        parts = []
-        for version, path in found:
-            d = self.spark.read.schema(schema).parquet(path)
-            parts.append(d.withColumn("version", F.lit(version).cast("long")) if with_version else d)
-        out = parts[0]
-        for d in parts[1:]:
-            out = out.unionByName(d)
-        return out
+        rows = self.spark.read.schema(placed).parquet(f"{self.root}/data")
+        if below is not None:
+            rows = rows.filter(F.col("stored_version") < below)
+        return rows.join(newest, ["stored_version", "attempt"], "left_semi").select(wanted)
 
     def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The committed data of ``version`` (default: the newest), with the schema it was written with.

@@ -11,6 +11,7 @@ from portmeter.operators import groups
 from portmeter.plans import captures
 from portmeter.plans.common import Inputs
 from portmeter.sources.tables import Tables
+from portmeter.sources.versioned import VersionedTable
 from portmeter.streaming import accounting as sacc
 from portmeter.streaming import health, traps
 
@@ -74,6 +75,45 @@ def test_stream_group_settlement_equals_batch_for_closed_slots(spark):
     assert _rows(got, cols) == _rows(expect, cols)
 
 
+def test_sample_landing_after_its_slot_was_settled_counts_from_the_next_slot(spark):
+    src = data_dir("sf0.001")
+    i = Inputs(spark, src)
+    ledger = acc.port_ledger(i.samples(), i.inventory, i.t.port_state).select(*[f.name for f in sacc.LEDGER.fields]).cache()
+    members = groups.group_members(i.inventory, i.t.contracts)
+    port = ledger.join(members, "name").groupBy("name").count().orderBy(F.desc("count"), "name").first()["name"]
+    polls = [r.poll_ts for r in ledger.filter(F.col("name") == port).select("poll_ts").orderBy("poll_ts").collect()]
+    seen = polls[len(polls) // 2]
+    held_back = (F.col("name") == port) & (F.col("poll_ts") >= polls[len(polls) // 2 - 8])
+
+    job = sacc.AccountingStream(spark, src, tempfile.mkdtemp(prefix="out-"))
+    early = (F.col("poll_ts") <= seen) & ~held_back
+    job.ledger.write(ledger.filter(early), 0, ["day"])
+    job._settle(0, seen)
+    settled = spark.read.schema(sacc.PROGRESS).parquet(job.progress.latest()[1]).first()["settled_upto"]
+    assert ledger.filter(held_back & (F.col("slot") <= settled)).count() > 0
+    job.ledger.write(ledger.filter(~early), 1, ["day"])
+    job._settle(1, polls[-1])
+
+    load = groups.group_load(spark, ledger, members, groups.opening_deltas(i.t.port_state))
+    got = job.group_ledger.read_all(sacc.GROUP_LEDGER).filter(F.col("slot") > settled)
+    last = got.agg(F.max("slot")).first()[0]
+    expect = load.filter((F.col("slot") > settled) & (F.col("slot") <= last))
+    assert got.count() > 0
+    assert _rows(got, ["group_id", "slot", "last_speed"]) == _rows(expect, ["group_id", "slot", "last_speed"])
+
+
+def test_all_versions_are_read_in_one_scan(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="table-"))
+    schema = spark.range(0).schema
+    assert table.read_all(schema, with_version=True).columns == ["id", "version"]
+    for version in (0, 1, 2, 2):  # the last one is written again
+        table.write(spark.range(version, version + 2), version)
+    assert _rows(table.read_all(schema, with_version=True), ["id", "version"]) == [(0, 0), (1, 0), (1, 1), (2, 1), (2, 2), (3, 2)]
+    plan = table.read_all(schema, below=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
+    assert table.read_all(schema, below=2).count() == 4
+
+
 def test_stream_traps_and_health_equal_batch(spark):
     src = data_dir("sf0.001")
     got = traps.stream_traps(spark, src, out=tempfile.mkdtemp(prefix="out-"))
