@@ -15,9 +15,14 @@ first, until its segments outnumber the possible differences:
    can only be hidden by two differences;
 5. every shingle by itself.
 
-A pair is certain to meet at the first step that suffices for either set.
-Candidates whose shingles are spread too differently over a few bins can't be
-similar.  The others are compared exactly, on whole sets of 64-bit shingle hashes.
+At each step the segments count from the start of the universe, and those beyond
+the possible differences are left out.  A pair is certain to meet at the first
+step that suffices for either set.
+Each set also has a sketch of 512 bits, in which every shingle flips one.  Sketches
+never differ in more bits than the sets do in shingles, so most candidates that only
+share a passage are ruled out within the join; long texts have a second sketch that is
+as wide as they need.  The others are compared exactly, on whole sets of 64-bit shingle
+hashes.
 """
 
 from __future__ import annotations
@@ -26,15 +31,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portmeter.llm.components import connected_components
 from portmeter.llm.storage import written
 from portmeter.llm.words import chunks, hashes, mix, word_spans
 
-SETS = "doc_id long, n_shingles long, h1 long, h2 long, bins binary"
-BINS = 64
+SKETCH = [f"bits{i}" for i in range(8)]
+SETS = "doc_id long, n_shingles long, h1 long, h2 long, " + ", ".join(f"{c} long" for c in SKETCH) + ", wide binary"
 #: Smallest set sizes of the bands; no two different sets below 4 shingles are similar enough.
 BANDS = np.unique(np.concatenate([[1, 4], np.ceil(4 * 1.8 ** np.arange(1, 60)).astype(np.int64)]))
 _SALTS = [np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A99, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -69,10 +74,22 @@ class Shingles:
         ends = np.cumsum(self.size)
         return running[ends] - running[ends - self.size]
 
-    def bins(self) -> np.ndarray:
-        """How many of each text's shingles fall in each of ``BINS`` bins, 255 at most."""
-        at = self.doc * BINS + (self.value >> np.uint64(20)).astype(np.int64) % BINS
-        return np.minimum(np.bincount(at, minlength=len(self.size) * BINS), 255).astype(np.uint8)
+    def sketch(self) -> np.ndarray:
+        """A row of numbers for each text, in whose bits each shingle has flipped one."""
+        width = 64 * len(SKETCH)
+        at = self.doc * width + (self.value >> np.uint64(20)).astype(np.int64) % width
+        odd = np.bincount(at, minlength=len(self.size) * width) & 1
+        return np.packbits(odd.astype(bool).reshape(-1, width), axis=1).view(np.int64)
+
+    def wide_sketches(self, least: int = 256) -> list[bytes | None]:
+        """The same with two to four bits for each shingle, for texts of more than ``least``."""
+        width = np.where(self.size > least, 2 ** np.ceil(np.log2(np.maximum(2 * self.size, 8))).astype(np.int64), 0)
+        ends = np.cumsum(width)
+        long = width[self.doc] > 0
+        doc = self.doc[long]
+        at = (ends - width)[doc] + ((self.value[long] >> np.uint64(20)).astype(np.int64) & (width[doc] - 1))
+        raw = np.packbits((np.bincount(at, minlength=ends[-1] if len(ends) else 0) & 1).astype(bool)).tobytes()
+        return [raw[(e - w) // 8 : e // 8] if w else None for e, w in zip(ends.tolist(), width.tolist())]
 
 
 def segment_keys(value: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +110,15 @@ def segment_keys(value: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.
         part = mix(v ^ _SALTS[2])
         sums, n = np.add.reduceat(part, start), np.diff(np.append(start, len(d)))
         holds = np.ones(len(start), bool) if step > 2 else ~np.logical_and.reduceat(common[mine], start)
+        hidden_by = holds * np.where((n > 1) & (step == 4), 2, 1)
+        units = np.bincount(d[start], hidden_by, len(size)).astype(np.int64)
+        before = np.cumsum(hidden_by) - hidden_by - (np.cumsum(units) - units)[d[start]]
+        holds &= before <= differences[d[start]]  # the first ones that outnumber the differences suffice
         texts.append(d[start[holds]])
         keys.append(mix(sums[holds] + salt[holds]))
-        units = np.bincount(d[start], holds * np.where((n > 1) & (step == 4), 2, 1), len(size))
         if step == 4:
             segment = np.repeat(np.arange(len(start)), n)
-            several = n[segment] > 1
+            several = (n > 1)[segment] & holds[segment]
             texts.append(d[several])
             keys.append(mix(sums[segment[several]] - part[several] + salt[segment[several]]))
         left &= (units <= differences) & (step < 5)
@@ -131,12 +151,12 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
             for data, bounds in chunks(b["text"]):
                 s = Shingles(data, bounds, words)
                 h = [pa.array(s.total(mix(s.value ^ _SALTS[k])).view(np.int64)) for k in (0, 1)]
-                bins = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BINS), len(s.size), [None, pa.py_buffer(s.bins())]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(done, len(s.size)), pa.array(s.size), *h, bins], ["doc_id", "n_shingles", "h1", "h2", "bins"])
+                bits = [pa.array(x) for x in np.ascontiguousarray(s.sketch().T)]
+                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(done, len(s.size)), pa.array(s.size), *h, *bits, pa.array(s.wide_sketches(), pa.binary())], ["doc_id", "n_shingles", "h1", "h2", *SKETCH, "wide"])
                 done += len(s.size)
 
     sets = written(texts.mapInArrow(summarise, SETS), "shingle_sets")
-    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("node"), F.max("bins").alias("bins")), "shingle_classes")
+    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("node"), *[F.max(c).alias(c) for c in SKETCH]), "shingle_classes")
     common = _common_shingles(texts, words, sample / max(1, sets.count()))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,26 +202,38 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
     met = written(keys.mapInArrow(meet, "key long, h long, first long"), "shingle_meetings")
 
     node = classes.select("h1", "node")
-    # First each set with the one that it meets most often, then what still joins different components.
+    own = classes.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.count("*").alias("texts"), *[F.max(c).alias(c) for c in SKETCH])
+    # First each set with the one that it meets most often.
     nearest = met.groupBy("h", "first").count().groupBy("h").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
-    pairs = _as_nodes(nearest, node)
-    spread = classes.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.max("bins").alias("bins"), F.count("*").alias("texts"))
-    links = compared(texts, plausible(pairs, spread), words)
+    links = compared(texts, sets, plausible(_as_nodes(nearest, node), own), words)
     parts = connected_components(links)
     members = met.select("key", "h").union(met.select("key", F.col("first").alias("h")).distinct())
-    members = members.join(node, F.col("h") == F.col("h1")).select("key", "node").join(parts, "node", "left")
-    members = written(members.select("key", "node", F.coalesce("component", "node").alias("part")), "shingle_members")
-    mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
-    members = members.join(mixed, "key")
-    other = members.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
-    across = members.join(other, "key").where("part < other").select(F.col("node").alias("a"), "b").distinct()
-    more = compared(texts, plausible(across, spread), words)
-    parts = connected_components(links.union(more))
-
-    found = sets.drop("bins").join(classes.drop("bins"), ["h1", "h2", "n_shingles"], "left").join(parts, "node", "left")
+    members = written(members.join(node, F.col("h") == F.col("h1")).select("key", "node").distinct(), "shingle_members")
+    # Then, where a key joins different components, one pair of texts for each that it joins with its smallest.
+    mixed = written(_mixed(members, parts), "shingle_members")
+    hub = mixed.groupBy("key").agg(F.min(F.struct("part", "node")).alias("hub"))
+    toward = mixed.join(hub, "key").where("part != hub.part").select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "part", F.col("hub.part").alias("low")).distinct()
+    toward = plausible(toward, own).groupBy("part", "low").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+    links = links.union(compared(texts, sets, toward, words))
+    parts = connected_components(links)
+    # At last all pairs that could still join components.
+    left = _mixed(mixed.select("key", "node"), parts).join(own, "node")
+    sides = [left.select("key", *[F.col(c).alias(f"{c}_{side}") for c in left.columns if c != "key"]) for side in "ab"]
+    across = sides[0].join(sides[1], (sides[0]["key"] == sides[1]["key"]) & F.expr("part_a < part_b") & _can_be_similar())
+    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    parts = connected_components(links.union(compared(texts, sets, across, words)))
+
+    found = sets.drop(*SKETCH, "wide").join(classes.drop(*SKETCH), ["h1", "h2", "n_shingles"], "left").join(parts, "node", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
+def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``members`` (``key``, ``node``) with their component ``part``, for keys that more than one component has."""
+    placed = written(members.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part")), "shingle_parts")
+    several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
+    return placed.join(several, "key")
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near copies: the row with the smallest ``doc_id`` of each group of similar texts stays.
 
@@ -233,27 +265,46 @@ def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 4)
     return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def plausible(pairs: DataFrame, spread: DataFrame) -> DataFrame:
-    """``pairs`` without those whose bins differ by more than similar sets of their sizes can.
+def _can_be_similar() -> Column:
+    """Whether the sketches of sides a and b differ in no more bits than similar sets of their sizes can.
 
     Ids that stand for several texts are left to the exact comparison.
     """
+    flipped = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    return (flipped * 9 <= F.col("size_a") + F.col("size_b")) | (F.col("texts_a") + F.col("texts_b") > 2)
+
+
+def plausible(pairs: DataFrame, own: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) that their sizes and sketches don't rule out."""
+    columns = pairs.columns
+    for side in ("a", "b"):
+        pairs = pairs.join(own.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in own.columns if c != "node"]), side)
+    return pairs.where(_can_be_similar()).select(columns)
+
+
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` that their wide sketches don't rule out."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x, y = (np.frombuffer(b"".join(b[c].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for c in ("bins_a", "bins_b"))
-            close = np.abs(x - y).sum(axis=1) * 9 <= b["size_a"].to_numpy() + b["size_b"].to_numpy()
-            yield b.select(["a", "b"]).filter(pa.array(close | (b["texts"].to_numpy() > 2)))
+            good = []
+            for x, y, sizes in zip(b["wide_a"].to_pylist(), b["wide_b"].to_pylist(), b["sizes"].to_pylist()):
+                if x and y:
+                    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+                    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+                    good.append(int(np.bitwise_count(x ^ y).sum()) * 9 <= sizes)
+                else:
+                    good.append(True)
+            yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     for side in ("a", "b"):
-        own = spread.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "bins", "texts")])
-        pairs = pairs.join(own, side)
-    return pairs.withColumn("texts", F.col("texts_a") + F.col("texts_b")).mapInArrow(keep, "a long, b long")
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("n_shingles").alias(f"size_{side}")), side)
+    return pairs.withColumn("sizes", F.col("size_a") + F.col("size_b")).mapInArrow(keep, "a long, b long")
 
 
-def compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int = 80) -> DataFrame:
+def compared(texts: DataFrame, summaries: DataFrame, pairs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     """Those of ``pairs`` (document ids ``a``, ``b``) whose whole shingle sets are similar enough."""
-    pairs = written(pairs, "text_pairs")
+    pairs = written(_close(pairs, summaries).distinct(), "text_pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,7 +327,9 @@ def compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int = 80)
             yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     once = texts.join(small(wanted), "doc_id", "left_semi")
-    sets = written(once.mapInArrow(spell, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle_lists")
+    sets = written(once.mapInArrow(spell, "doc_id long, shingles binary"), "shingle_lists")
+    repeated = small(sets.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    sets = sets.join(repeated, "doc_id", "left_anti").union(sets.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     x, y = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     return written(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(keep, "a long, b long"), "text_links")
 

@@ -68,7 +68,25 @@ def test_bin_completion_beats_longest_fit_where_it_is_not_optimal():
     assert sum(times for times, _ in packing.complete_bins(counts, 10)) == 3
 
 
-def test_similar_texts_equal_brute_force(docs):
+def with_long_texts(spark):
+    """Long random texts, edited copies near the threshold, and one passage in many texts (all made up)."""
+    rng = np.random.default_rng(3)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = []
+    for n in (90, 300, 1500, 4000):
+        words = [f"w{x}" for x in rng.integers(0, 10**6, n)]
+        for edits in (0, 1, n // 60, n // 47, n // 45, n // 43, n // 30):
+            copy = list(words)
+            for at in rng.choice(n // 5, edits, replace=False) * 5:
+                copy[at] = "edited"
+            texts.append(" ".join(copy))
+    texts += [f"{passage} " + " ".join(f"w{x}" for x in rng.integers(0, 10**6, 40)) for _ in range(60)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+
+@pytest.mark.parametrize("long", [False, True])
+def test_similar_texts_equal_brute_force(spark, docs, long):
+    docs = with_long_texts(spark) if long else docs
     rows = docs.collect()
     lower = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     sets = []
