@@ -135,11 +135,12 @@ def fit(docs: DataFrame, model_file: str, rows_per_language: int = 2000, rounds:
         chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
         word = F.explode(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+")).alias("word")
         counts = written(rows.where(chosen).select("lang", word).where("word != ''").groupBy("lang", "word").count(), "language_words")
+        fitted = uuid.uuid4().hex
         for _ in range(rounds):
             now = probs
 
             def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                lattice, sums = Lattice(pieces), np.zeros((lattice_size, len(languages)))
+                lattice, sums = worker_table(fitted, lambda: Lattice(pieces)), np.zeros((lattice_size, len(languages)))
                 for b in batches:
                     lang = np.searchsorted(languages, b["lang"].to_pylist())
                     words, n = [w.encode() for w in b["word"].to_pylist()], b["count"].to_numpy()

@@ -8,14 +8,13 @@ ASCII, or text that looks like a special token) are encoded whole.
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from portmeter.llm.words import CHUNK_BYTES, WordTable, chunks, spaced_spans, word_spans
+from portmeter.llm.words import CHUNK_BYTES, WordTable, chunks, spaced_spans, word_spans, worker_table
 
 WHOLE = r"<\||[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -97,10 +96,9 @@ class TextEncoder:
         return ids, counts
 
 
-@functools.lru_cache(maxsize=4)
 def encoder(path: str) -> TextEncoder:
     """The worker's encoder for a tokenizer file."""
-    return TextEncoder(path)
+    return worker_table(path, lambda: TextEncoder(path))
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -125,10 +125,10 @@ class WordTable:
         return self.pool[out], sizes
 
 
-_worker_tables: dict[str, WordTable] = {}
+_worker_tables: dict[str, object] = {}
 
 
-def worker_table(name: str, build: Callable[[], WordTable]) -> WordTable:
+def worker_table[T](name: str, build: Callable[[], T]) -> T:
     """The table called ``name``, kept by this worker until it needs another, so that later tasks can use it."""
     if name not in _worker_tables:
         _worker_tables.clear()
