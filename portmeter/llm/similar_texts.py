@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from portmeter.llm.components import connected_components
 from portmeter.llm.storage import written
-from portmeter.llm.words import chunks, hashes, mix, word_spans
+from portmeter.llm.words import chunks, drop_tables, hashes, mix, word_spans
 
 SKETCH = [f"bits{i}" for i in range(8)]
 SETS = "doc_id long, n_shingles long, h1 long, h2 long, " + ", ".join(f"{c} long" for c in SKETCH) + ", wide binary"
@@ -146,6 +146,7 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_tables()
         for b in batches:
             done = 0
             for data, bounds in chunks(b["text"]):
@@ -160,6 +161,7 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
     common = _common_shingles(texts, words, sample / max(1, sets.count()))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_tables()
         seen = np.zeros(0, np.uint64)  # copies within a task emit once
         for b in batches:
             for data, bounds in chunks(b["text"]):

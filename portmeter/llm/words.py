@@ -134,3 +134,8 @@ def worker_table[T](name: str, build: Callable[[], T]) -> T:
         _worker_tables.clear()
         _worker_tables[name] = build()
     return _worker_tables[name]
+
+
+def drop_tables() -> None:
+    """Free what this worker keeps, before work that needs none of it."""
+    _worker_tables.clear()
