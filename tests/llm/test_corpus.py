@@ -167,6 +167,17 @@ def test_vectors_against_brute_force(spark):
     assert hits >= 0.9 * 15 * 5
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    x = np.random.default_rng(5).normal(size=(8000, 32)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    got = nearest_vectors.nearest(table, table.vec_id % 40 == 0, k=5, list_size=20).collect()
+    scores = x[::40] @ x.T
+    scores[np.arange(200), np.arange(200) * 40] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert sum(r.vec_id in best[r.query_id // 40] for r in got) >= 0.9 * 200 * 5
+
+
 def test_jobs_cover_whole_tables(spark):
     from portmeter.llm import queries
 
