@@ -28,8 +28,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that small sources and languages gain weight."""
-    return mixing.sample_to_mix(docs).where("kept").select(docs.columns)
+    """Sample and repeat documents so that small sources and languages gain weight, with as many tokens as before."""
+    mixed = mixing.sample_to_mix(docs).where("kept")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Token totals are kept per cell (a source, language and topic).  Iterative
 proportional fitting scales the cells until the totals of every source, every
 language and every topic reach their targets, which leaves the corpus as close
-to its own mix as the targets allow.  Each document is then kept with its
-cell's probability.  All of it is DataFrame work.
+to its own mix as the targets allow.  A token budget then sets how often each
+document of a cell is taken: a part of them once, or all of them several times.
+All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ def with_margins(docs: DataFrame) -> DataFrame:
 
 
 def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 1e-4, most_sweeps: int = 30) -> DataFrame:
-    """``cells`` (margins and ``tokens``) with the ``probability`` of keeping a document of each cell.
+    """``cells`` (margins and ``tokens``) with the ``weight`` of each cell: its fitted share of all tokens for each token it has.
 
     The target share of a margin's value is its share of the tokens to the
     margin's exponent, scaled to add up to 1: at 1 the mix stays, at 0 all
     values weigh the same.  Sweeps end when every margin is within
     ``tolerance`` of its targets, or after ``most_sweeps`` where they
-    contradict each other.  The cell that must grow most is kept whole.
+    contradict each other.
     """
     own = {m: Window.partitionBy(m) for m in exponents}
     cells = cells.where("tokens > 0")
@@ -64,26 +65,32 @@ def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 1e-4,
         off = fitted.select(*[F.abs(F.sum("fitted").over(own[m]) / shares[m] - 1).alias(m) for m in exponents])
         if max(off.agg(*[F.max(m) for m in exponents]).first()) < tolerance:
             break
-    weight = F.col("fitted") / F.col("tokens")
-    most = fitted.agg(F.max(weight)).first()[0]
-    return fitted.select(*exponents, "tokens", (weight / F.lit(most)).alias("probability"))
+    return fitted.select(*exponents, "tokens", (F.col("fitted") / F.col("tokens")).alias("weight"))
 
 
-def sample_to_mix(docs: DataFrame, exponents: tuple[float, float, float] = (0.8, 0.8, 1.0), seed: int = 0) -> DataFrame:
-    """``docs`` with ``topic``, ``n_tokens``, the ``probability`` of keeping a document and whether it is ``kept``.
+def sample_to_mix(docs: DataFrame, exponents: tuple[float, float, float] = (0.8, 0.8, 1.0), seed: int = 0, budget: int | None = None) -> DataFrame:
+    """``docs`` with ``topic``, ``n_tokens``, the ``probability`` of keeping a document, whether it is ``kept``, and its ``copies``.
 
-    ``exponents`` temper the shares of sources, languages and topics.  A hash of
+    ``exponents`` temper the shares of sources, languages and topics.  The copies
+    of all documents have about ``budget`` tokens, by default as many as ``docs``.
+    A document that is due 2.3 times has two copies, and a third with a
+    probability of 0.3.  So a small source gains by repetition, and takes from
+    the others no more than its share of the budget.  A hash of
     ``doc_id`` and ``seed`` decides, so a rerun keeps the same documents and
     repeated rows share their fate.  Null sources and languages are values of
-    their own.  Documents without tokens weigh nothing and are kept.  Columns
-    of the four names are replaced.
+    their own.  Documents without tokens weigh nothing and are kept once.  Columns
+    of the five names are replaced.
     """
     names = ["_source", "_lang", "_topic"]
     docs = with_margins(docs)
     cells = docs.groupBy(*names).agg(F.sum("_tokens").alias("tokens"))
-    rates = rake(cells, dict(zip(names, exponents))).select(*[F.col(m).alias(f"_of{m}") for m in names], F.col("probability").alias("_rate"))
+    cells = rake(cells, dict(zip(names, exponents)))
+    tokens = cells.agg(F.sum("tokens")).first()[0] if budget is None else budget
+    rates = cells.select(*[F.col(m).alias(f"_of{m}") for m in names], (F.col("weight") * F.lit(float(tokens or 0))).alias("_rate"))
     same = [F.col(m).eqNullSafe(F.col(f"_of{m}")) for m in names]
-    rate = F.coalesce("_rate", F.lit(1.0))
+    rate = F.when(F.col("_tokens") > 0, F.col("_rate")).otherwise(1.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    out = docs.join(rates, same, "left").withColumns({"topic": F.col("_topic"), "n_tokens": F.col("_tokens"), "probability": rate, "kept": draw < rate})
+    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    found = {"topic": F.col("_topic"), "n_tokens": F.col("_tokens"), "probability": F.least(rate, F.lit(1.0)), "kept": copies > 0, "copies": copies}
+    out = docs.join(rates, same, "left").withColumns(found)
     return out.drop(*names, "_tokens", *[f"_of{m}" for m in names], "_rate")

@@ -127,6 +127,18 @@ def test_mixing_reaches_its_targets(docs):
     assert mixing.sample_to_mix(docs.where("false")).count() == 0
 
 
+def test_a_tiny_source_leaves_the_others_their_tokens(spark):
+    rows = [(i, "some words of a made up text " * 20, "en", ("web", "books")[i % 4 == 0]) for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (2000, "tiny source " * 60, "en", "tiny")], "doc_id long, text string, lang string, source string")
+    found = mixing.sample_to_mix(docs).collect()
+    total = sum(r.n_tokens for r in found)
+    assert sum(r.n_tokens for r in found if r.kept) > 0.9 * total
+    assert abs(sum(r.n_tokens * r.copies for r in found) / total - 1) < 0.03
+    assert max(r.copies for r in found if r.source == "tiny") > 1
+    half = mixing.sample_to_mix(docs, budget=total // 2).collect()
+    assert abs(sum(r.n_tokens * r.copies for r in half) / total - 0.5) < 0.03
+
+
 def test_sentences_share_out_all_tokens(docs):
     rows = token_counts.section_tokens(docs.where("doc_id != 3"), tokenizer_path("byte_bpe_50k.json")).collect()
     for r in docs.where("doc_id is not null").collect():
