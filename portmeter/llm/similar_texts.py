@@ -39,7 +39,7 @@ from portmeter.llm.storage import written
 from portmeter.llm.words import chunks, drop_tables, hashes, mix, word_spans
 
 SKETCH = [f"bits{i}" for i in range(8)]
-SETS = "doc_id long, n_shingles long, h1 long, h2 long, " + ", ".join(f"{c} long" for c in SKETCH) + ", wide binary"
+SETS = "doc_id long, row long, n_shingles long, h1 long, h2 long, " + ", ".join(f"{c} long" for c in SKETCH) + ", wide binary"
 #: Smallest set sizes of the bands; no two different sets below 4 shingles are similar enough.
 BANDS = np.unique(np.concatenate([[1, 4], np.ceil(4 * 1.8 ** np.arange(1, 60)).astype(np.int64)]))
 _SALTS = [np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A99, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -143,7 +143,21 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
     Shingles common in a hash sample of about ``sample`` texts only steer which
     keys are emitted; the result doesn't depend on them.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return _grouped(docs, words, sample).select("doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"))
+
+
+def _row() -> Column:
+    """A key that only rows with the same ``doc_id`` and text share."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame:
+    """``doc_id``, ``row`` and ``n_shingles`` of every row of ``docs``, and the ``least`` (``doc_id``, ``row``) of its group.
+
+    Sets are told apart by their hash ``h1`` throughout, so ids may be missing or
+    shared by different texts.  ``least`` is null for texts without words.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), _row().alias("row"), "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drop_tables()
@@ -153,11 +167,12 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
                 s = Shingles(data, bounds, words)
                 h = [pa.array(s.total(mix(s.value ^ _SALTS[k])).view(np.int64)) for k in (0, 1)]
                 bits = [pa.array(x) for x in np.ascontiguousarray(s.sketch().T)]
-                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(done, len(s.size)), pa.array(s.size), *h, *bits, pa.array(s.wide_sketches(), pa.binary())], ["doc_id", "n_shingles", "h1", "h2", *SKETCH, "wide"])
+                yield pa.RecordBatch.from_arrays([*(b[c].slice(done, len(s.size)) for c in ("doc_id", "row")), pa.array(s.size), *h, *bits, pa.array(s.wide_sketches(), pa.binary())], ["doc_id", "row", "n_shingles", "h1", "h2", *SKETCH, "wide"])
                 done += len(s.size)
 
     sets = written(texts.mapInArrow(summarise, SETS), "shingle_sets")
-    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("node"), *[F.max(c).alias(c) for c in SKETCH]), "shingle_classes")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("least")
+    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(least, *[F.max(c).alias(c) for c in SKETCH]), "shingle_classes")
     common = _common_shingles(texts, words, sample / max(1, sets.count()))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,30 +218,32 @@ def similar_texts(docs: DataFrame, words: int = 5, sample: int = 10_000) -> Data
     keys = texts.mapInArrow(emit, "key long, h long").repartition("key").sortWithinPartitions("key", "h")
     met = written(keys.mapInArrow(meet, "key long, h long, first long"), "shingle_meetings")
 
-    node = classes.select("h1", "node")
-    own = classes.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.count("*").alias("texts"), *[F.max(c).alias(c) for c in SKETCH])
+    own = classes.select(F.col("h1").alias("node"), F.col("n_shingles").alias("size"), *SKETCH)
+    spelled = classes.select(F.col("h1").alias("node"), "least.doc_id")
     # First each set with the one that it meets most often.
     nearest = met.groupBy("h", "first").count().groupBy("h").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
-    links = compared(texts, sets, plausible(_as_nodes(nearest, node), own), words)
+    links = compared(texts, sets, spelled, plausible(nearest.select(F.col("h").alias("a"), F.col("first").alias("b")), own), words)
     parts = connected_components(links)
-    members = met.select("key", "h").union(met.select("key", F.col("first").alias("h")).distinct())
-    members = written(members.join(node, F.col("h") == F.col("h1")).select("key", "node").distinct(), "shingle_members")
+    members = met.select("key", F.col("h").alias("node")).union(met.select("key", F.col("first").alias("node")))
+    members = written(members.distinct(), "shingle_members")
     # Then, where a key joins different components, one pair of texts for each that it joins with its smallest.
     mixed = written(_mixed(members, parts), "shingle_members")
     hub = mixed.groupBy("key").agg(F.min(F.struct("part", "node")).alias("hub"))
     toward = mixed.join(hub, "key").where("part != hub.part").select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "part", F.col("hub.part").alias("low")).distinct()
     toward = plausible(toward, own).groupBy("part", "low").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-    links = links.union(compared(texts, sets, toward, words))
+    links = links.union(compared(texts, sets, spelled, toward, words))
     parts = connected_components(links)
     # At last all pairs that could still join components.
     left = _mixed(mixed.select("key", "node"), parts).join(own, "node")
     sides = [left.select("key", *[F.col(c).alias(f"{c}_{side}") for c in left.columns if c != "key"]) for side in "ab"]
     across = sides[0].join(sides[1], (sides[0]["key"] == sides[1]["key"]) & F.expr("part_a < part_b") & _can_be_similar())
     across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    parts = connected_components(links.union(compared(texts, sets, across, words)))
+    parts = connected_components(links.union(compared(texts, sets, spelled, across, words)))
 
-    found = sets.drop(*SKETCH, "wide").join(classes.drop(*SKETCH), ["h1", "h2", "n_shingles"], "left").join(parts, "node", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    linked = classes.select("h1", "h2", "n_shingles", F.col("least").alias("own")).join(parts, F.col("h1") == F.col("node"), "left")
+    names = linked.where("component is not null").groupBy("component").agg(F.min("own").alias("least"))
+    named = linked.join(names, "component", "left").select("h1", "h2", "n_shingles", F.coalesce("least", "own").alias("least"))
+    return sets.drop(*SKETCH, "wide").join(named, ["h1", "h2", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "least")
 
 
 def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
@@ -239,18 +256,15 @@ def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near copies: the row with the smallest ``doc_id`` of each group of similar texts stays.
 
-    Of rows that share a ``doc_id``, one stays.  Rows without one can't be told apart and all stay.
+    Different texts may share a ``doc_id``, and rows may have none.  Of rows that
+    repeat both id and text, one stays.  Texts without words are in no group.
     """
-    groups = written(similar_texts(docs).select("doc_id", "component_id"), "text_groups")
-    kept = docs.join(small(groups.where("doc_id != component_id").select("doc_id").distinct()), "doc_id", "left_anti")
-    repeated = small(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
-
-
-def _as_nodes(pairs: DataFrame, node: DataFrame) -> DataFrame:
-    a, b = node.select(F.col("h1").alias("h"), F.col("node").alias("a")), node.select(F.col("h1").alias("first"), F.col("node").alias("b"))
-    return pairs.join(a, "h").join(b, "first").select("a", "b").where("a != b")
+    groups = written(_grouped(docs).select("doc_id", "row", "n_shingles", F.col("least.row").alias("stays")), "text_groups")
+    kept = docs.withColumn("_row", _row()).join(small(groups.where("row != stays").select(F.col("row").alias("_row")).distinct()), "_row", "left_anti")
+    repeated = groups.where("n_shingles > 0 or doc_id is not null").groupBy(F.col("row").alias("_row")).count().where("count > 1")
+    repeated = small(repeated.select("_row"))
+    single = kept.join(repeated, "_row", "left_anti")
+    return single.unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 4) -> np.ndarray:
@@ -268,12 +282,9 @@ def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 4)
 
 
 def _can_be_similar() -> Column:
-    """Whether the sketches of sides a and b differ in no more bits than similar sets of their sizes can.
-
-    Ids that stand for several texts are left to the exact comparison.
-    """
+    """Whether the sketches of sides a and b differ in no more bits than similar sets of their sizes can."""
     flipped = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
-    return (flipped * 9 <= F.col("size_a") + F.col("size_b")) | (F.col("texts_a") + F.col("texts_b") > 2)
+    return flipped * 9 <= F.col("size_a") + F.col("size_b")
 
 
 def plausible(pairs: DataFrame, own: DataFrame) -> DataFrame:
@@ -299,25 +310,32 @@ def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     good.append(True)
             yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    wanted = small(pairs.select(F.col("a").alias("h1")).union(pairs.select("b")).distinct())
+    sets = written(sets.join(wanted, "h1", "left_semi").select("h1", "n_shingles", "wide").dropDuplicates(["h1"]), "wide_sketches")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("n_shingles").alias(f"size_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("h1").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("n_shingles").alias(f"size_{side}")), side)
     return pairs.withColumn("sizes", F.col("size_a") + F.col("size_b")).mapInArrow(keep, "a long, b long")
 
 
-def compared(texts: DataFrame, summaries: DataFrame, pairs: DataFrame, words: int, percent: int = 80) -> DataFrame:
-    """Those of ``pairs`` (document ids ``a``, ``b``) whose whole shingle sets are similar enough."""
-    pairs = written(_close(pairs, summaries).distinct(), "text_pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def compared(texts: DataFrame, summaries: DataFrame, spelled: DataFrame, pairs: DataFrame, words: int, percent: int = 80) -> DataFrame:
+    """Those of ``pairs`` (set hashes ``a``, ``b``) whose whole shingle sets are similar enough.
+
+    ``spelled`` has a ``doc_id`` for each set (``node``), under which a text with it is found.
+    """
+    pairs = written(_close(written(pairs.distinct(), "text_pairs"), summaries), "text_pairs")
+    wanted = small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    # Null finds the texts without id, and those of id -1 as well, which the set's hash then rules out.
+    known = F.coalesce("doc_id", F.lit(-1)).alias("id")
+    ids = small(spelled.join(wanted, "node", "left_semi").select(known).distinct())
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            done = 0
             for data, bounds in chunks(b["text"]):
                 s = Shingles(data, bounds, words)
                 ends, raw = np.cumsum(s.size), s.value.tobytes()
                 sets = [raw[8 * (e - n) : 8 * e] for e, n in zip(ends.tolist(), s.size.tolist())]
-                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(done, len(sets)), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-                done += len(sets)
+                node = s.total(mix(s.value ^ _SALTS[0])).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -328,11 +346,11 @@ def compared(texts: DataFrame, summaries: DataFrame, pairs: DataFrame, words: in
                 good.append(bool(_similar(both, len(x), len(y), percent)))
             yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    once = texts.join(small(wanted), "doc_id", "left_semi")
-    sets = written(once.mapInArrow(spell, "doc_id long, shingles binary"), "shingle_lists")
-    repeated = small(sets.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    sets = sets.join(repeated, "doc_id", "left_anti").union(sets.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    x, y = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    once = texts.select(known, "text").join(ids, "id", "left_semi").select("text")
+    sets = written(once.mapInArrow(spell, "node long, shingles binary").join(wanted, "node", "left_semi"), "shingle_lists")
+    repeated = small(sets.groupBy("node").count().where("count > 1").select("node"))
+    sets = sets.join(repeated, "node", "left_anti").union(sets.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
+    x, y = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return written(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(keep, "a long, b long"), "text_links")
 
 

@@ -104,6 +104,18 @@ def test_similar_texts_equal_brute_force(spark, docs, long):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_different_texts_may_share_an_id_or_have_none(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]  # made-up words
+    a, b, c, d = texts
+    rows = [(1, a), (2, a + " more"), (2, b), (2, c), (3, c + " more"), (None, d), (None, d + " more"), (None, b + " more"), (4, None), (2, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id or 0), r.text or "") for r in similar_texts.one_of_each(docs).collect())
+    assert [x for x in kept if x[0]] == [(1, a), (2, b), (2, c), (4, "")]
+    assert len(kept) == 5 and kept[0][1] in (d, d + " more")
+    groups = {(r.doc_id, r.component_id) for r in similar_texts.similar_texts(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (2, 2), (3, 2), (None, None), (None, 2), (4, 4)}
+
+
 def test_languages_of_texts_with_and_without_letters(docs):
     model = language_id.fit(docs, tokenizer_path("piece_bpe_32k.model"), rounds=1)
     found = {r.doc_id: r for r in language_id.predict(docs, model).collect()}
