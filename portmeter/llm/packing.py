@@ -9,6 +9,7 @@ the histogram allows.  The pieces then look up their places in parallel.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from portmeter.llm.tokens import encoder, with_end
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SHARDS = 64
+log = logging.getLogger(__name__)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -103,16 +105,23 @@ def _fill(counts: np.ndarray, capacity: int, choose) -> list[tuple[int, list[int
     return plan
 
 
+def fewest_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound of the sequences needed: for all tokens, and for the pieces of which no two fit together."""
+    return max(-(-int(counts @ np.arange(len(counts))) // capacity), int(counts[capacity // 2 + 1 :].sum()))
+
+
 def complete_bins(counts: np.ndarray, capacity: int, width: int = 4, nodes: int = 2000) -> list[tuple[int, list[int]]]:
     """Fill sequences around the longest piece left, by branch and bound over the undominated fillings.
 
     ``counts[n]`` is the number of pieces of ``n`` tokens.  The best-fit plan is
     the first incumbent.  A branch is left when its waste shows that it can't
     need fewer sequences than the incumbent; the search ends at the lower bound
-    or after ``nodes`` fillings.  Returns (times used, lengths in a sequence).
+    or after ``nodes`` fillings.  The log gives the number of sequences beside the
+    bound, as a warning where it is higher and fewer might do.  Returns (times
+    used, lengths in a sequence).
     """
     total = int(counts @ np.arange(len(counts)))
-    bound = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
+    bound = fewest_sequences(counts, capacity)
     best = best_fit(counts, capacity)
     size = sum(times for times, _ in best)
     stack = [(counts.copy(), [], 0, 0)]
@@ -134,6 +143,7 @@ def complete_bins(counts: np.ndarray, capacity: int, width: int = 4, nodes: int
             need = np.bincount(filling, minlength=len(after))
             times = int((after[need > 0] // need[need > 0]).min())
             stack.append((after - times * need, [*plan, (times, filling)], used + times, waste + times * (capacity - sum(filling))))
+    log.log(logging.WARNING if size > bound else logging.INFO, "%d sequences planned, lower bound %d", size, bound)
     return best
 
 

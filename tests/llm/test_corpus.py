@@ -68,6 +68,14 @@ def test_bin_completion_beats_longest_fit_where_it_is_not_optimal():
     assert sum(times for times, _ in packing.complete_bins(counts, 10)) == 3
 
 
+def test_a_plan_above_the_lower_bound_is_logged(caplog):
+    counts = np.bincount([4, 4, 4], minlength=11)  # 12 tokens, and any two pieces fit together
+    with caplog.at_level("INFO"):
+        packing.complete_bins(counts, 10)
+        packing.complete_bins(np.bincount([4, 4, 4, 4, 4], minlength=11), 10)
+    assert [(r.levelname, r.args) for r in caplog.records] == [("INFO", (2, 2)), ("WARNING", (3, 2))]
+
+
 def with_long_texts(spark):
     """Long random texts, edited copies near the threshold, and one passage in many texts (all made up)."""
     rng = np.random.default_rng(3)
