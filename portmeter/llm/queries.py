@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmeter.llm import embedding_links, language_id, mixing, nearest_vectors, packing, similar_texts, storage, text_model, token_counts, token_files, url_rules
+from portmeter.llm import embedding_links, filter_audit, language_id, mixing, nearest_vectors, packing, personal_data, similar_texts, storage, text_model, token_counts, token_files, url_rules
 from portmeter.llm.tokens import tokenizer_path
 
 
@@ -80,3 +80,16 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group vectors of one label whose cosine is at least 0.93; the smallest id of each group stays."""
     return embedding_links.link(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, per source of the documents."""
+    return filter_audit.audit(filter_audit.filter_outcomes(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of the spans that plain rules find."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.fit(docs))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
