@@ -216,7 +216,6 @@ def _varbinds(buf: bytes, start: int, end: int) -> list[dict]:
         oid = oid_text(buf[os_:oe])
         if oe >= ve:
             raise Malformed("varbind without value")
-        _, _, value_end = _tlv(buf, oe, ve)
         v = _value(buf, oe, ve)
         v["oid"] = oid
         out.append(v)

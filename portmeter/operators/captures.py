@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portmeter.functions.net import INTEGER_TYPES, SNMP_TRAP_OID, USM_STATS_OID, oid_arcs
+from portmeter.functions.numbers import shortest_decimal
 from portmeter.functions.timefn import utc_date
 from portmeter.sources.schemas import COUNTER, VARBIND
 
@@ -126,7 +127,7 @@ def render_values(varbinds: DataFrame) -> DataFrame:
         F.when(t == "OctetString", F.coalesce(as_text, F.lower(F.hex("bytes"))))
         .when(t.isin("ObjectIdentifier", "IPAddress"), F.coalesce(F.col("text"), F.lit("")))
         .when(t.isin(*INTEGER_TYPES), F.col("num").cast("string"))
-        .when(t.isin("OpaqueFloat", "OpaqueDouble"), F.col("real").cast("string"))
+        .when(t.isin("OpaqueFloat", "OpaqueDouble"), shortest_decimal(F.col("real")))
         .otherwise(F.lit(""))
     )
     return varbinds.select("capture_id", "pos", "oid", "type", display.alias("display"), is_hex.alias("is_hex"))

@@ -129,7 +129,7 @@ def accounting_run(spark: SparkSession, base: str, cycle_id: int | None = None,
 def middle_cycle(values: DataFrame) -> int:
     """A run near the middle of the history (approximate median of run ids)."""
     row = values.select("cycle_id").distinct().agg(F.percentile_approx("cycle_id", 0.5).alias("c")).first()
-    return int(row["c"])
+    return int(row["c"] or 0)
 
 
 def accounting_resume(spark: SparkSession, base: str, cutoff: int | None = None, out: str | None = None) -> DataFrame:

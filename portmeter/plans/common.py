@@ -42,8 +42,5 @@ class Inputs:
 
 
 def latest_cycle(values: DataFrame) -> int:
-    """Largest cycle_id of a value table (one aggregate row to the driver)."""
-    row = values.agg(F.max("cycle_id").alias("c")).first()
-    if row is None or row["c"] is None:
-        raise ValueError("no runs in the input")
-    return int(row["c"])
+    """Largest cycle_id of a value table (one aggregate row to the driver); 0 when nothing was polled."""
+    return int(values.agg(F.max("cycle_id").alias("c")).first()["c"] or 0)

@@ -406,3 +406,27 @@ SELECT name, bucket,
 FROM ({AVERAGE_LOAD_SQL})"""
 
 SPEED_MISMATCH_SQL = speed_mismatch_sql(SAMPLES_CTE)
+
+RUN_ASSEMBLY_SQL = """
+WITH o AS (SELECT DISTINCT routerip, cycle_id, batch_no, outcome FROM poll_outcomes),
+v AS (SELECT routerip, cycle_id, batch_no, pos, max(received_ts) AS received_ts FROM poll_values GROUP BY ALL),
+m AS (SELECT DISTINCT * FROM run_marks),
+landed AS (SELECT routerip, cycle_id, batch_no FROM o UNION SELECT routerip, cycle_id, batch_no FROM v),
+stray AS (
+  SELECT DISTINCT routerip, cycle_id FROM landed l
+  WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.routerip = l.routerip AND m.cycle_id = l.cycle_id AND l.batch_no BETWEEN m.first_batch AND m.last_batch)
+),
+runs AS (SELECT routerip, cycle_id FROM landed UNION SELECT routerip, cycle_id FROM m),
+ro AS (SELECT routerip, cycle_id, count(DISTINCT batch_no) AS n, bool_or(outcome <> 'ok') AS failed FROM o GROUP BY ALL),
+rv AS (SELECT routerip, cycle_id, count(*) AS n, max(received_ts) AS ts FROM v GROUP BY ALL),
+rm AS (SELECT routerip, cycle_id, sum(last_batch - first_batch + 1) AS n_req, sum(n_values) AS n_val, max(landed_ts) AS ts FROM m GROUP BY ALL),
+j AS (
+  SELECT routerip, cycle_id, coalesce(ro.n, 0) AS n_requests, CAST(coalesce(rm.n_req, 0) AS BIGINT) AS want_requests,
+    coalesce(rv.n, 0) AS n_values, CAST(coalesce(rm.n_val, 0) AS BIGINT) AS want_values, coalesce(ro.failed, false) AS failed,
+    CASE WHEN rm.n_req IS NULL OR stray.cycle_id IS NOT NULL THEN 'unmarked'
+         WHEN coalesce(ro.n, 0) < rm.n_req OR coalesce(rv.n, 0) < rm.n_val THEN 'short' ELSE 'complete' END AS status,
+    greatest(rv.ts, rm.ts) AS ts
+  FROM runs LEFT JOIN ro USING (routerip, cycle_id) LEFT JOIN rv USING (routerip, cycle_id) LEFT JOIN rm USING (routerip, cycle_id)
+  LEFT JOIN stray USING (routerip, cycle_id)
+)
+SELECT * EXCLUDE (ts), CASE WHEN status = 'complete' THEN ts END AS complete_ts FROM j"""

@@ -2,6 +2,9 @@
 
 from portmeter.streaming.accounting import stream_accounting, stream_group_settlement
 from portmeter.streaming.health import stream_poll_health
+from portmeter.streaming.runs import stream_run_assembly
 from portmeter.streaming.traps import link_state_current, stream_traps
 
-__all__ = ["stream_accounting", "stream_group_settlement", "stream_poll_health", "stream_traps", "link_state_current"]
+__all__ = [
+    "stream_accounting", "stream_group_settlement", "stream_run_assembly", "stream_poll_health", "stream_traps", "link_state_current",
+]

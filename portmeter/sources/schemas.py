@@ -134,6 +134,22 @@ PROBES = _schema(
     ("n", T.IntegerType()),
 )
 
+# Raw replies of the collector behind the counter feed, seen on the wire.
+FEED_CAPTURES = CAPTURES
+
+# End marks of router runs: the requests and values that the collector sent.
+RUN_MARKS = _schema(
+    ("routerip", T.LongType()),
+    ("cycle_id", T.LongType()),
+    ("first_batch", T.IntegerType()),
+    ("last_batch", T.IntegerType()),
+    ("n_values", T.IntegerType()),
+    ("landed_ts", T.TimestampType()),
+)
+
+# Billing periods of ports that are not billed by calendar month; an open period has no end.
+BILLING_PERIODS = _schema(("name", T.StringType()), ("start_ts", T.TimestampType()), ("end_ts", T.TimestampType()))
+
 TABLES = {
     "routers": ROUTERS,
     "ports": PORTS,
@@ -146,6 +162,9 @@ TABLES = {
     "attempts": ATTEMPTS,
     "walk_rows": WALK_ROWS,
     "probes": PROBES,
+    "feed_captures": FEED_CAPTURES,
+    "run_marks": RUN_MARKS,
+    "billing_periods": BILLING_PERIODS,
 }
 
 # A decoded SNMP value: one typed column per value family.

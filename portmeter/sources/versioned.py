@@ -90,8 +90,8 @@ class VersionedTable:
         )
         return None if row is None else row["path"]
 
-    def read_all(self, schema: T.StructType, below: int | None = None, with_version: bool = False) -> DataFrame:
-        """All committed versions (each at its newest attempt) as one DataFrame.
+    def read_all(self, schema: T.StructType, below: int | None = None, with_version: bool = False, above: int | None = None) -> DataFrame:
+        """All committed versions (each at its newest attempt) as one DataFrame, or those between ``above`` and ``below``.
 
         The plan is one scan joined with the commit records, however many versions there are.
         """
@@ -106,6 +106,8 @@ class VersionedTable:
         rows = self.spark.read.schema(placed).parquet(f"{self.root}/data")
         if below is not None:
             rows = rows.filter(F.col("stored_version") < below)
+        if above is not None:
+            rows = rows.filter(F.col("stored_version") > above)
         return rows.join(newest, ["stored_version", "attempt"], "left_semi").select(wanted)
 
     def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "routers", "ports", "ifaces", "contracts", "port_state", "poll_values", "poll_outcomes",
-    "captures", "attempts", "walk_rows", "probes",
+    "captures", "attempts", "walk_rows", "probes", "feed_captures", "run_marks", "billing_periods",
 ]
 
 

@@ -1,60 +1,91 @@
 """Streams equal their batch definitions, also across a restart with new files landing."""
 
-import os
 import tempfile
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 from portmeter.operators import accounting as acc
 from portmeter.operators import groups
-from portmeter.plans import captures
+from portmeter.plans import captures, sql_accounting
 from portmeter.plans.common import Inputs
 from portmeter.sources.tables import Tables
 from portmeter.sources.versioned import VersionedTable
 from portmeter.streaming import accounting as sacc
-from portmeter.streaming import health, traps
+from portmeter.streaming import health, runs, traps
 
 
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def _land(spark, src, dst, table, cond):
-    Tables(spark, src).__getattr__(table).filter(cond).coalesce(1).write.mode("append").parquet(f"{dst}/{table}.parquet")
-
-
 def _copy_static(spark, src, dst):
     for t in ("ports", "ifaces", "port_state", "contracts", "routers"):
         Tables(spark, src).__getattr__(t).write.parquet(f"{dst}/{t}.parquet")
 
 
-def test_stream_accounting_equals_backfill_of_accepted_samples_after_restart(spark):
+def accepted_by_rule(spark, samples):
+    """The samples that are not late, judged one after another in order of arrival."""
+    newest, kept = {}, []
+    for r in sorted(samples.collect(), key=lambda r: (r.received_ts, r.poll_ts, r.cycle_id)):
+        if r.name not in newest or r.poll_ts > newest[r.name]:
+            newest[r.name] = r.poll_ts
+            kept.append((r.name, r.cycle_id))
+    return samples.join(spark.createDataFrame(kept, "name string, cycle_id bigint"), ["name", "cycle_id"])
+
+
+# How a feed may be cut into batches: by run; each value at random, with the outcomes (and so the failures) last or first.
+CUTS = {
+    "by run": (lambda: F.ntile(3).over(Window.orderBy("cycle_id")), None),
+    "at random, failures last": (lambda: F.pmod(F.xxhash64("routerip", "cycle_id", "batch_no", "pos"), F.lit(3)) + 1, 3),
+    "newest first": (lambda: 4 - F.ntile(3).over(Window.orderBy("received_ts")), 1),
+}
+
+
+@pytest.mark.parametrize("cut", CUTS)
+def test_stream_accounting_does_not_depend_on_where_batches_are_cut(spark, cut):
     src = data_dir("sf0.001")
-    land = tempfile.mkdtemp(prefix="landing-")
-    out = tempfile.mkdtemp(prefix="out-")
+    land, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
     _copy_static(spark, src, land)
-    cycles = sorted(r.cycle_id for r in Tables(spark, src).poll_values.select("cycle_id").distinct().collect())
-    cut = cycles[len(cycles) // 2]
-    for t in ("poll_values", "poll_outcomes"):
-        _land(spark, src, land, t, F.col("cycle_id") <= cut)
-    sacc.stream_accounting(spark, land, out=out)
-    for t in ("poll_values", "poll_outcomes"):
-        _land(spark, src, land, t, F.col("cycle_id") > cut)
-    got = sacc.stream_accounting(spark, land, out=out)
-
+    batch_of, outcomes_in = CUTS[cut]
+    t = Tables(spark, src)
+    values = t.poll_values.withColumn("_batch", batch_of()).persist()
+    last = values.groupBy("routerip", "cycle_id").agg(F.max("_batch").alias("_batch"))
+    outcomes = t.poll_outcomes.join(last, ["routerip", "cycle_id"], "left").na.fill(1, ["_batch"])
+    outcomes = outcomes if outcomes_in is None else outcomes.withColumn("_batch", F.lit(outcomes_in))
+    for k in (1, 2, 3):  # every batch is a new start of the stream
+        for name, feed in (("poll_values", values), ("poll_outcomes", outcomes)):
+            feed.where(F.col("_batch") == k).drop("_batch").coalesce(1).write.mode("append").parquet(f"{land}/{name}.parquet")
+        got = sacc.stream_accounting(spark, land, out=out)
     i = Inputs(spark, land)
-    samples = i.samples()
-    late = sacc.split_late(
-        samples.filter(F.col("cycle_id") <= cut), spark.createDataFrame([], "name string, accepted_ts timestamp")
-    )
-    assert os.path.isdir(f"{out}/checkpoint")
-    accepted_first = late.filter(~F.col("late")).drop("late", "latest_poll_ts", "accepted_ts")
-    high = accepted_first.groupBy("name").agg(F.max("poll_ts").alias("accepted_ts"))
-    second = sacc.split_late(samples.filter(F.col("cycle_id") > cut), high)
-    accepted = accepted_first.unionByName(second.filter(~F.col("late")).drop("late", "latest_poll_ts", "accepted_ts"))
+    samples = i.samples().persist()
+    accepted = accepted_by_rule(spark, samples)
     expect = acc.port_ledger(accepted, i.inventory, i.t.port_state).select(*acc.LEDGER_COLUMNS)
     assert _rows(got, acc.LEDGER_COLUMNS) == _rows(expect, acc.LEDGER_COLUMNS)
+    job = sacc.AccountingStream(spark, land, out, settle=False)
+    late = samples.join(accepted, ["name", "cycle_id"], "left_anti")
+    assert _rows(job.rows_of(job.late, sacc.LATE), ["name", "cycle_id"]) == _rows(late, ["name", "cycle_id"])
+
+
+def test_runs_are_assembled_in_any_order_and_released_once(spark):
+    src = data_dir("sf0.01")
+    land, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    t = Tables(spark, src)
+    for k in (0, 1, 1):  # the last landing repeats the rows of the second
+        for name in runs.FEEDS:
+            rows = t.__getattr__(name)
+            part = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == k)
+            part.coalesce(1).write.mode("append").parquet(f"{land}/{name}.parquet")
+        got = runs.stream_run_assembly(spark, land, out=out)
+    cols = got.columns
+    assert_same(rows_of_spark(got, cols), rows_of_duck(duck(src), sql_accounting.RUN_ASSEMBLY_SQL, cols), cols)
+    ready = got.where("status = 'complete' and not failed")
+    released = runs.RunAssembly(spark, land, out).released.read_all(t.poll_values.schema)
+    key = ["routerip", "cycle_id", "batch_no", "pos"]
+    assert _rows(released, key) == _rows(t.poll_values.join(ready, ["routerip", "cycle_id"], "left_semi").select(*key).distinct(), key)
+    assert {r.status for r in got.select("status").distinct().collect()} == {"complete", "short", "unmarked"}
 
 
 def test_stream_group_settlement_equals_batch_for_closed_slots(spark):
