@@ -275,6 +275,20 @@ def port_ledger(
     )
 
 
+def samples_for_window(samples: DataFrame, start, end) -> DataFrame:
+    """The samples from ``start`` up to ``end``, and before them each port's nearest other sample.
+
+    These give the window the same deltas as all samples would.  A port whose samples all
+    lie after ``end`` keeps its first one, so that it is still listed.
+    """
+    inside = samples.where((F.col("poll_ts") >= F.lit(start)) & (F.col("poll_ts") < F.lit(end)))
+    outside = samples.where((F.col("poll_ts") < F.lit(start)) | (F.col("poll_ts") >= F.lit(end)))
+    is_before, at = F.col("poll_ts") < F.lit(start), F.unix_micros("poll_ts")
+    nearest = F.struct(is_before, F.when(is_before, at).otherwise(-at), -F.col("cycle_id"))
+    other = outside.groupBy(KEY).agg(F.max_by(F.struct(*samples.columns), nearest).alias("s")).select("s.*")
+    return inside.unionByName(other)
+
+
 def counter_deltas(samples: DataFrame, port_state: DataFrame, period: int = PERIOD) -> DataFrame:
     """Per port and poll: previous counters and slot, signed deltas, bit rates and flags.
 

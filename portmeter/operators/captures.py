@@ -304,3 +304,38 @@ def captures_to_poll_values(matches: DataFrame, messages: DataFrame) -> DataFram
         F.when(F.col("v.type") == "OctetString", utf8_or_null(F.col("v.bytes"))).alias("text"),
         F.col("ts").alias("received_ts"),
     )
+
+
+def reconcile_feed(varbinds: DataFrame, values: DataFrame) -> DataFrame:
+    """Each counter of a router run as captured on the wire and as the collector fed it, and whether they agree.
+
+    ``varbinds`` are those of GetResponse messages.  Either side gives its latest
+    value of an OID; repeated rows change nothing.  The text of a fed string is
+    compared with the captured bytes.
+    """
+    key = ["routerip", "cycle_id", "oid"]
+    nothing = F.lit(None).cast("binary")
+
+    def latest(rows: DataFrame, raw, at: list[str], side: str) -> DataFrame:
+        value = F.struct("type", "num", F.when(F.col("type") == "OctetString", raw).otherwise(nothing).alias("bytes"))
+        return rows.groupBy(*key).agg(F.max_by(value, F.struct(*at)).alias(side))
+
+    captured = latest(varbinds, F.col("bytes"), ["ts", "capture_id", "pos"], "captured")
+    fed = latest(values, F.col("text").cast("binary"), ["batch_no", "pos"], "fed")
+    outcome = (
+        F.when(F.col("fed").isNull(), "capture_only").when(F.col("captured").isNull(), "feed_only")
+        .when(F.col("captured").eqNullSafe(F.col("fed")), "equal").otherwise("differs")
+    )
+    return captured.join(fed, key, "full").withColumn("outcome", outcome)
+
+
+def reconciled_runs(compared: DataFrame) -> DataFrame:
+    """:func:`reconcile_feed` counted per router run."""
+    names = {"equal": "n_equal", "differs": "n_differ", "capture_only": "n_capture_only", "feed_only": "n_feed_only"}
+    runs = compared.groupBy("routerip", "cycle_id").agg(*[F.count(F.when(F.col("outcome") == o, 1)).alias(n) for o, n in names.items()])
+    both = F.col("n_equal") + F.col("n_differ")
+    status = (
+        F.when(both + F.col("n_capture_only") == 0, "no_capture").when(both + F.col("n_feed_only") == 0, "no_feed")
+        .when(F.col("n_differ") + F.col("n_capture_only") + F.col("n_feed_only") == 0, "match").otherwise("mismatch")
+    )
+    return runs.withColumn("status", status)

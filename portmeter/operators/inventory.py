@@ -238,3 +238,39 @@ def inventory_validation(ports: DataFrame, ifaces: DataFrame, contracts: DataFra
         .filter(F.col("p.n") > 0)
         .select("name", F.col("p.problem").alias("problem"), F.col("p.n").cast("bigint").alias("n_rows"))
     )
+
+
+def _loose(text) -> F.Column:
+    """Text without regard to case and to spaces at either end."""
+    return F.lower(F.trim(text))
+
+
+def inventory_repair(ports: DataFrame, ifaces: DataFrame) -> DataFrame:
+    """Ports that bind to no interface, with the binding they would have but for case and stray spaces.
+
+    One row per port without a binding.  ``new_ref`` and ``new_ifname`` are the
+    values under which :func:`resolve_ports` binds it to ``snmpid``; they are null
+    when nothing matches.
+    """
+    unbound = read_inventory(ports).join(resolve_ports(ports, ifaces).select("name").distinct(), "name", "left_anti")
+    unbound = unbound.withColumn("rule", _loose(F.col("ref")))
+    named = ifaces.select("routerip", _loose(F.col("ifname")).alias("loose"), F.col("ifname").alias("spelling"), "snmpid").distinct()
+    by_name = unbound.where("rule = 'ifname'").withColumn("loose", _loose(F.col("ifname"))).join(named, ["routerip", "loose"])
+    addressed = ifaces.select("routerip", "ifip", "snmpid").distinct()
+    by_address = unbound.where("rule = 'ifip'").join(addressed, ["routerip", "ifip"]).withColumn("spelling", F.col("ifname"))
+    matched = by_name.select("name", "rule", "snmpid", "spelling").unionByName(by_address.select("name", "rule", "snmpid", "spelling"))
+    best = matched.groupBy("name", "rule", "snmpid").agg(F.min("spelling").alias("spelling")).groupBy("name").agg(
+        F.count(F.lit(1)).cast("int").alias("n_matches"), F.min(F.struct("snmpid", "rule", "spelling")).alias("m")
+    )
+    return unbound.join(best, "name", "left").select(
+        "name", "routerip", F.coalesce("n_matches", F.lit(0)).alias("n_matches"), "m.snmpid",
+        F.col("m.rule").alias("new_ref"), F.col("m.spelling").alias("new_ifname"),
+    )
+
+
+def repaired_ports(ports: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The port inventory with the repairs of :func:`inventory_repair` put in."""
+    fixes = repairs.where("n_matches > 0").select("name", "new_ref", "new_ifname")
+    fixed = F.col("new_ref").isNotNull()
+    values = {"ref": F.coalesce("new_ref", "ref"), "ifname": F.when(fixed, F.col("new_ifname")).otherwise(F.col("ifname"))}
+    return ports.join(fixes, "name", "left").withColumns(values).select(*PORT_COLUMNS)

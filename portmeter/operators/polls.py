@@ -7,6 +7,8 @@ failed is discarded as a whole, including batches answered before the failure.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +86,10 @@ def attach_counters(values: DataFrame, outcomes: DataFrame, port_bindings: DataF
     A missing or non-integer counter value is read as 0 and flagged ``coerced``.
     """
     kept = values.join(failed_runs(outcomes), ["routerip", "cycle_id"], "left_anti")
-    picked = _counter_pick(kept, port_bindings)
+    return _samples(_counter_pick(kept, port_bindings))
+
+
+def _samples(picked: DataFrame) -> DataFrame:
     vin, vout = F.col("vin"), F.col("vout")
     ok = vin.isNotNull() & vout.isNotNull() & (vin["type"] != "OctetString") & (vout["type"] != "OctetString")
     coerced = ~(_is_integer(vin["type"]) & vin["num"].isNotNull() & _is_integer(vout["type"]) & vout["num"].isNotNull())
@@ -102,10 +107,12 @@ def attach_counters(values: DataFrame, outcomes: DataFrame, port_bindings: DataF
     )
 
 
-def rejected_samples(values: DataFrame, outcomes: DataFrame, port_bindings: DataFrame) -> DataFrame:
-    """Port runs without a sample, with the reason ``failed_run``, ``missing`` or ``text``.
+def judged_port_runs(values: DataFrame, outcomes: DataFrame, port_bindings: DataFrame) -> DataFrame:
+    """Every run of every port once, with its counters and, if they give no sample, the reason.
 
-    A port's runs are the runs its router appears in within ``outcomes``.
+    The reason is ``failed_run``, ``missing`` or ``text``.  A port's runs are the runs
+    its router appears in within ``outcomes``, and those with values.  Written
+    once, this gives both the samples (:func:`samples_of`) and what was rejected (:func:`rejects_of`).
     """
     runs = outcomes.groupBy("routerip", "cycle_id").agg(F.max(F.col("outcome") != "ok").alias("failed"))
     # Pair ports with their router's runs one UTC day at a time: the join key is
@@ -113,24 +120,35 @@ def rejected_samples(values: DataFrame, outcomes: DataFrame, port_bindings: Data
     runs = runs.withColumn("_day", utc_date(F.timestamp_seconds("cycle_id")))
     bounds = runs.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return port_bindings.sparkSession.createDataFrame([], "name string, cycle_id bigint, routerip bigint, reason string")
+        bounds = {"lo": datetime.date(1970, 1, 1), "hi": datetime.date(1970, 1, 1)}
     port_days = port_bindings.select(
         "name", "routerip", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("_day")
     )
     port_runs = port_days.join(runs, ["routerip", "_day"], "inner").drop("_day")
     picked = _counter_pick(values.join(failed_runs(outcomes), ["routerip", "cycle_id"], "left_anti"), port_bindings)
     vin, vout = F.col("vin"), F.col("vout")
+    # Runs without any outcome are not known to be the port's, so what they lack is not reported.
     reason = (
         F.when(F.col("failed"), F.lit("failed_run"))
-        .when(vin.isNull() | vout.isNull(), F.lit("missing"))
-        .when((vin["type"] == "OctetString") | (vout["type"] == "OctetString"), F.lit("text"))
-    )
-    return (
-        port_runs.join(picked, ["name", "routerip", "cycle_id"], "left")
-        .withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("name", "cycle_id", "routerip", "reason")
+        .when(F.col("failed").isNotNull() & (vin.isNull() | vout.isNull()), F.lit("missing"))
+        .when(F.col("failed").isNotNull() & ((vin["type"] == "OctetString") | (vout["type"] == "OctetString")), F.lit("text"))
     )
+    return port_runs.join(picked, ["name", "routerip", "cycle_id"], "full").withColumn("reason", reason).drop("failed")
+
+
+def samples_of(port_runs: DataFrame) -> DataFrame:
+    """The samples table from :func:`judged_port_runs`, as :func:`attach_counters` gives it."""
+    return _samples(port_runs.where("reason is null"))
+
+
+def rejects_of(port_runs: DataFrame) -> DataFrame:
+    """Port runs without a sample, with the reason, from :func:`judged_port_runs`."""
+    return port_runs.where("reason is not null").select("name", "cycle_id", "routerip", "reason")
+
+
+def rejected_samples(values: DataFrame, outcomes: DataFrame, port_bindings: DataFrame) -> DataFrame:
+    """Port runs without a sample, with the reason."""
+    return rejects_of(judged_port_runs(values, outcomes, port_bindings))
 
 
 def align_slots(samples: DataFrame, period: int = PERIOD) -> DataFrame:

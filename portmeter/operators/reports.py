@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portmeter.functions.timefn import PERIOD, SECONDS_PER_DAY, epoch_seconds, utc_date, utc_month_start
+from portmeter.functions.timefn import PERIOD, SECONDS_PER_DAY, epoch_seconds, floor_to, utc_date, utc_month_start
 
 TOPK_BUCKETS = 64  # hash buckets per day in the first top-k phase
 
@@ -280,3 +280,35 @@ def port_p95_monthly(ledger: DataFrame, inventory: DataFrame, accuracy: int = 10
         "contract_speed",
         F.when(cs.isNotNull() & (cs > 0), F.col("p95_bps") > cs).alias("over_contract"),
     )
+
+
+RESOLUTIONS = (300, 1800, 7200, 86400)  # seconds; each a multiple of the one before
+
+
+def load_archive(deltas: DataFrame, start=None, end=None, resolutions: tuple[int, ...] = RESOLUTIONS) -> DataFrame:
+    """Mean and peak load of each port at several resolutions, for slots from ``start`` up to ``end``.
+
+    Polls are added up once at the finest resolution; all coarser rows are made
+    from those sums, so each resolution agrees with the others.  Polls at which a
+    counter fell are left out.
+    """
+    rows = deltas.where(~F.col("counter_reset"))
+    if start is not None:
+        rows = rows.where(F.col("slot") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("slot") < F.lit(end))
+    finest = rows.groupBy("name", floor_to("slot", resolutions[0]).alias("at")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(d).alias(f"sum_{d}") for d in ("d_in", "d_out")],
+        *[F.max(b).alias(f"max_{b}") for b in ("in_bps", "out_bps")],
+    )
+    each = finest.withColumn("resolution", F.explode(F.array(*map(F.lit, resolutions))))
+    at = F.unix_seconds("at")
+
+    def mean(total: str) -> F.Column:
+        return F.sum(total).cast("double") * 8 / PERIOD / F.sum("n")
+
+    return each.groupBy("name", "resolution", F.timestamp_seconds(at - F.pmod(at, F.col("resolution"))).alias("bucket")).agg(
+        F.sum("n").alias("n_samples"), mean("sum_d_in").alias("in_avg"), mean("sum_d_out").alias("out_avg"),
+        F.max("max_in_bps").alias("in_max"), F.max("max_out_bps").alias("out_max"),
+    )

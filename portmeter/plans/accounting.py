@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portmeter.functions.timefn import PERIOD
 from portmeter.operators import accounting as acc
-from portmeter.operators import reports
+from portmeter.operators import billing, repair, reports
 from portmeter.plans.common import Inputs, latest_cycle
 from portmeter.sources.schemas import PORT_STATE
 from portmeter.sources.versioned import VersionedTable, job_root
@@ -87,15 +90,12 @@ def write_state(spark: SparkSession, base: str, out: str | None = None) -> DataF
 
 def _backfill(i: Inputs, root: str, values: DataFrame, outcomes: DataFrame, port_state: DataFrame, version: int):
     """Ledger and state of the given runs: rejects quarantined, ledger by day, state committed last."""
-    from portmeter.operators import polls
     from portmeter.operators.inventory import inventory_conflicts
 
     spark = i.spark
     VersionedTable(spark, f"{root}/violations").write(inventory_conflicts(i.t.ports), version)
-    VersionedTable(spark, f"{root}/rejected").write(
-        polls.rejected_samples(values, outcomes, i.port_bindings), version
-    )
-    ledger = acc.port_ledger(i.samples(values, outcomes), i.inventory, port_state)
+    samples, _ = i.samples_and_rejects(root, version, values, outcomes)
+    ledger = acc.port_ledger(samples, i.inventory, port_state)
     ledgers = VersionedTable(spark, f"{root}/ledger")
     ledgers.write(ledger.select(*acc.LEDGER_COLUMNS, "prev_in", "prev_out", "prev_slot", "day_in", "day_out", "day"), version, ["day"])
     written = ledgers.read(version)
@@ -213,26 +213,41 @@ def distinct_ports_approx(spark: SparkSession, base: str) -> DataFrame:
     return reports.distinct_ports_approx(Inputs(spark, base).samples())
 
 
-def _average_load(spark: SparkSession, base: str) -> DataFrame:
-    i = Inputs(spark, base)
-    return reports.average_load(spark, i.deltas(), last=reports.last_slot(i.samples()))
-
-
-def average_load(spark: SparkSession, base: str) -> DataFrame:
-    return _average_load(spark, base)
-
+def average_load(spark: SparkSession, base: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Mean load per port in buckets of 300 s, from ``start`` up to ``end``: by default the last hour of data.
 
-def export_load_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.load_lines(_average_load(spark, base))
-
-
-def load_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Last hour of load per port, written as one text report per port in bucket order.
+    Of the time before the window only each port's last sample is needed, so the
+    ledger is built for the window alone.
+    """
+    i = Inputs(spark, base)
+    if end is None:
+        # The newest sample is among the last day's values, unless all of those were useless.
+        newest = i.t.poll_values.agg(F.max("poll_ts").alias("t")).first()["t"]
+        recent = None if newest is None else i.t.poll_values.where(F.col("poll_ts") > newest - timedelta(days=1))
+        last = None if recent is None else reports.last_slot(i.samples(recent)) or reports.last_slot(i.samples())
+        if last is None:
+            return reports.average_load(spark, i.deltas())
+        end = last + timedelta(seconds=PERIOD)
+    start = end - timedelta(hours=1) if start is None else start
+    samples = acc.samples_for_window(i.samples(), start, end)
+    deltas = acc.counter_deltas(samples, i.t.port_state)
+    return reports.average_load(spark, deltas, span=int((end - start).total_seconds()), last=end - timedelta(seconds=PERIOD))
+
+
+def export_load_report(spark: SparkSession, base: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The load of :func:`average_load` as report lines."""
+    return reports.load_lines(average_load(spark, base, start, end))
+
+
+def load_report(
+    spark: SparkSession, base: str, out: str | None = None, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Load per port, by default of the last hour, written as one text report per port in bucket order.
 
     Only the port name, times and rates reach the report; communities and
     other inventory fields are never joined in.
     """
-    lines = reports.load_lines(_average_load(spark, base))
+    lines = export_load_report(spark, base, start, end)
     store = VersionedTable(spark, f"{out or job_root(spark, 'load_report', base)}/lines")
     store.write(lines, 0)
     written = store.read(0)
@@ -241,3 +256,56 @@ def load_report(spark: SparkSession, base: str, out: str | None = None) -> DataF
 
     write_text_by_key(written, "name", "bucket", "line", text_root)
     return written.select("name", "bucket", "line")
+
+
+def load_archive(spark: SparkSession, base: str, out: str | None = None, start=None, end=None) -> DataFrame:
+    """Load of every port at several resolutions, written so that any time range can be reported from it."""
+    archive = reports.load_archive(Inputs(spark, base).deltas(), start, end)
+    store = VersionedTable(spark, f"{out or job_root(spark, 'load_archive', base)}/load")
+    store.write(archive, 0, ["resolution"])
+    return store.read(0).select(*archive.columns)
+
+
+def billing_statement(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Bill every port by its own periods; periods that cannot be billed are reported beside the statement."""
+    i = Inputs(spark, base)
+    root = out or job_root(spark, "billing_statement", base)
+    VersionedTable(spark, f"{root}/problems").write(billing.period_problems(i.t.billing_periods, i.inventory), 0)
+    # The ledger is read three times: for its months, its polls and its bursts.
+    ledgers = VersionedTable(spark, f"{root}/polls")
+    ledgers.write(i.ledger().select("name", "poll_ts", "prev_slot", "vol_in", "vol_out", "burst"), 0)
+    statements = VersionedTable(spark, f"{root}/statement")
+    statements.write(billing.billing_statement(ledgers.read(0), i.t.billing_periods, i.inventory), 0)
+    return statements.read(0)
+
+
+def contract_advice(spark: SparkSession, base: str) -> DataFrame:
+    """The lowest speed on offer that each port could have done with, month by month."""
+    i = Inputs(spark, base)
+    return billing.contract_advice(i.ledger(), i.inventory)
+
+
+def ledger_repair(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Correct the ledger that was kept without late samples; returns every row that changes.
+
+    The corrected ledger is written by day, then the port state that follows from it.  A rerun writes the same version.
+    """
+    i = Inputs(spark, base)
+    root = out or job_root(spark, "ledger_repair", base)
+    version = latest_cycle(i.t.poll_values)
+
+    def kept(name: str, rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+        table = VersionedTable(spark, f"{root}/{name}")
+        table.write(rows, version, by)
+        return table.read(version)
+
+    samples = kept("samples", i.samples())
+    late = kept("late", acc.late_samples(samples))
+    on_time = samples.join(late, ["name", "cycle_id"], "left_anti")
+    columns = [*acc.LEDGER_COLUMNS, "prev_in", "prev_out", "prev_slot", "day_in", "day_out", "day"]
+    streamed = kept("streamed_ledger", acc.port_ledger(on_time, i.inventory, i.t.port_state).select(*columns), ["day"])
+    new = kept("recomputed", repair.recomputed_rows(streamed, samples, late, i.inventory, i.t.port_state).select(*columns))
+    old = repair.replaced_rows(streamed, late)
+    repaired = kept("ledger", streamed.join(old, ["name", "cycle_id"], "left_anti").select(*columns).unionByName(new), ["day"])
+    kept("state", _fold(i, repaired, i.t.port_state))
+    return kept("changes", repair.ledger_changes(old, new))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portmeter.operators import accounting, inventory, polls
 from portmeter.sources.tables import Tables
+from portmeter.sources.versioned import VersionedTable
 
 
 class Inputs:
@@ -34,6 +35,18 @@ class Inputs:
         o = self.t.poll_outcomes if outcomes is None else outcomes
         return polls.attach_counters(v, o, self.port_bindings)
 
+    def samples_and_rejects(
+        self, root: str, version: int, values: DataFrame | None = None, outcomes: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Samples, and port runs without one, from a single pass over the feed; both are written below ``root``."""
+        v = self.t.poll_values if values is None else values
+        o = self.t.poll_outcomes if outcomes is None else outcomes
+        judged = VersionedTable(self.spark, f"{root}/port_runs")
+        judged.write(polls.judged_port_runs(v, o, self.port_bindings), version)
+        rejected = VersionedTable(self.spark, f"{root}/rejected")
+        rejected.write(polls.rejects_of(judged.read(version)), version)
+        return polls.samples_of(judged.read(version)), rejected.read(version)
+
     def ledger(self) -> DataFrame:
         """The port ledger over all samples (deltas, budget, volumes, day totals)."""
         return accounting.port_ledger(self.samples(), self.inventory, self.t.port_state)

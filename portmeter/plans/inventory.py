@@ -84,3 +84,15 @@ def poll_planning(spark: SparkSession, base: str, out: str | None = None) -> Dat
     plans = VersionedTable(spark, f"{root}/plan")
     plans.write(plan, 0)
     return plans.read(0)
+
+
+def inventory_repair(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Find the interfaces of ports that case or spaces keep apart; write the repaired inventory and what stays unmatched."""
+    t = Tables(spark, base)
+    root = out or job_root(spark, "inventory_repair", base)
+    repairs = VersionedTable(spark, f"{root}/repairs")
+    repairs.write(inv.inventory_repair(t.ports, t.ifaces), 0)
+    found = repairs.read(0)
+    VersionedTable(spark, f"{root}/ports").write(inv.repaired_ports(t.ports, found), 0)
+    VersionedTable(spark, f"{root}/unmatched").write(found.where("n_matches = 0").select("name", "routerip"), 0)
+    return found

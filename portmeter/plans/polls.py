@@ -25,10 +25,8 @@ def numeric_values(spark: SparkSession, base: str) -> DataFrame:
 def attach_counters(spark: SparkSession, base: str, out: str | None = None, report: bool = True) -> DataFrame:
     """The samples table; rejected port runs are written with their reason unless ``report`` is off."""
     i = Inputs(spark, base)
-    if report:
-        rejected = polls.rejected_samples(i.t.poll_values, i.t.poll_outcomes, i.port_bindings)
-        VersionedTable(spark, f"{out or job_root(spark, 'attach_counters', base)}/rejected").write(rejected, 0)
-    return i.samples().select(
+    samples = i.samples_and_rejects(out or job_root(spark, "attach_counters", base), 0)[0] if report else i.samples()
+    return samples.select(
         "name", "routerip", "cycle_id", "poll_ts", "received_ts", "in_octets", "out_octets", "coerced"
     )
 

@@ -430,3 +430,56 @@ j AS (
   LEFT JOIN stray USING (routerip, cycle_id)
 )
 SELECT * EXCLUDE (ts), CASE WHEN status = 'complete' THEN ts END AS complete_ts FROM j"""
+
+LOAD_ARCHIVE_SQL = f"""WITH {DELTAS_CTE},
+r AS (SELECT unnest([300, 1800, 7200, 86400]) AS resolution)
+SELECT name, CAST(resolution AS INTEGER) AS resolution, to_timestamp(floor(epoch(slot) / resolution) * resolution) AS bucket, count(*) AS n_samples,
+  CAST(sum(d_in) AS DOUBLE) * 8 / 300 / count(*) AS in_avg, CAST(sum(d_out) AS DOUBLE) * 8 / 300 / count(*) AS out_avg,
+  max(in_bps) AS in_max, max(out_bps) AS out_max
+FROM deltas, r WHERE NOT counter_reset GROUP BY ALL"""
+
+BILLING_STATEMENT_SQL = f"""WITH {DELTAS_CTE},
+own AS (SELECT DISTINCT b.* FROM billing_periods b JOIN inventory v ON v.name = b.name WHERE end_ts IS NULL OR end_ts > start_ts),
+months AS (SELECT DISTINCT name, date_trunc('month', timezone('UTC', poll_ts)) AS m FROM ledger WHERE name NOT IN (SELECT name FROM own)),
+periods AS (
+  SELECT name, start_ts, end_ts FROM own
+  UNION ALL SELECT name, timezone('UTC', m), timezone('UTC', m + INTERVAL 1 MONTH) FROM months
+),
+s AS (
+  SELECT p.name, p.start_ts, p.end_ts, count(l.name) AS n_samples, coalesce(sum(l.vol_in), 0) AS vol_in, coalesce(sum(l.vol_out), 0) AS vol_out,
+    300 * count(*) FILTER (WHERE l.burst AND NOT coalesce(l.prev_slot < p.start_ts, false)) AS charged
+  FROM periods p LEFT JOIN ledger l ON l.name = p.name AND l.poll_ts >= p.start_ts AND (p.end_ts IS NULL OR l.poll_ts < p.end_ts)
+  GROUP BY ALL
+)
+SELECT name, start_ts AS period_start, end_ts AS period_end, n_samples, CAST(vol_in AS DECIMAL(38,0)) AS vol_in, CAST(vol_out AS DECIMAL(38,0)) AS vol_out,
+  charged AS charged_seconds, CAST(floor((epoch(end_ts) - epoch(start_ts)) / 20) - charged AS BIGINT) AS contract_remain
+FROM s"""
+
+CONTRACT_ADVICE_SQL = f"""WITH {MONTHLY_CTE},
+offers AS (SELECT DISTINCT contract_speed AS v FROM inventory WHERE contract_speed > 0),
+months AS (SELECT name, month, any_value(contract_speed) AS speed FROM lm GROUP BY ALL),
+costs AS (
+  SELECT m.name, m.month, o.v, (SELECT 300 * count(*) FROM lm l WHERE l.name = m.name AND l.month = m.month AND NOT l.month_reset
+                                AND greatest(l.d_in, l.d_out) * 8 > CAST(o.v AS DECIMAL(20,0)) * 300) AS charged
+  FROM months m, offers o
+),
+advice AS (SELECT name, month, min(v) AS v, arg_min(charged, v) AS charged FROM costs WHERE charged <= dayofmonth(last_day(month)) * 4320 GROUP BY ALL)
+SELECT m.name, m.month, m.speed AS current_speed,
+  (SELECT 300 * count(*) FROM lm l WHERE l.name = m.name AND l.month = m.month AND NOT l.month_reset
+   AND greatest(l.d_in, l.d_out) * 8 > CAST(m.speed AS DECIMAL(20,0)) * 300) AS current_charged,
+  a.v AS advised_speed, a.charged AS advised_charged
+FROM months m LEFT JOIN advice a ON a.name = m.name AND a.month = m.month"""
+
+ON_TIME_DELTAS_CTE = DELTAS_CTE.replace(
+    "FROM samples s\n", """FROM (
+      SELECT * FROM (SELECT *, max(poll_ts) OVER (PARTITION BY name ORDER BY received_ts, poll_ts, cycle_id
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM samples)
+      WHERE latest IS NULL OR poll_ts > latest) s\n"""
+)
+LEDGER_REPAIR_SQL = f"""
+SELECT name, cycle_id, coalesce(n.poll_ts, o.poll_ts) AS poll_ts,
+  CASE WHEN o.poll_ts IS NULL THEN 'added' WHEN n.poll_ts IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.vol_in AS old_vol_in, n.vol_in AS new_vol_in, o.vol_out AS old_vol_out, n.vol_out AS new_vol_out,
+  o.burst AS old_burst, n.burst AS new_burst, o.contract_remain AS old_contract_remain, n.contract_remain AS new_contract_remain
+FROM ({ACCOUNTING_BACKFILL_SQL.replace(DELTAS_CTE, ON_TIME_DELTAS_CTE)}) o FULL JOIN ({ACCOUNTING_BACKFILL_SQL}) n USING (name, cycle_id)
+WHERE o IS DISTINCT FROM n"""

@@ -89,3 +89,16 @@ SELECT name, problem, CAST(n AS BIGINT) AS n_rows FROM (
   INTO NAME problem VALUE n
 ) WHERE n > 0
 """
+
+INVENTORY_REPAIR_SQL = f"""WITH {INVENTORY_CTE},
+unbound AS (SELECT *, lower(trim(ref, ' ')) AS rule FROM inventory WHERE name NOT IN (SELECT name FROM resolved)),
+hits AS (
+  SELECT u.name, i.snmpid, 'ifname' AS rule, i.ifname AS spelling FROM unbound u JOIN ifaces i ON i.routerip = u.routerip
+   AND lower(trim(i.ifname, ' ')) = lower(trim(u.ifname, ' ')) WHERE u.rule = 'ifname'
+  UNION ALL
+  SELECT u.name, i.snmpid, 'ifip', u.ifname FROM unbound u JOIN ifaces i ON i.routerip = u.routerip AND i.ifip = u.ifip WHERE u.rule = 'ifip'
+),
+lowest AS (SELECT name, min(snmpid) AS snmpid, CAST(count(DISTINCT snmpid) AS INTEGER) AS n FROM hits GROUP BY name)
+SELECT u.name, u.routerip, coalesce(l.n, 0) AS n_matches, l.snmpid, any_value(h.rule) AS new_ref, min(h.spelling) AS new_ifname
+FROM unbound u LEFT JOIN lowest l ON l.name = u.name LEFT JOIN hits h ON h.name = u.name AND h.snmpid = l.snmpid
+GROUP BY u.name, u.routerip, l.n, l.snmpid"""

@@ -115,3 +115,28 @@ SELECT b.name, b.routerip, b.snmpid, v.contract_speed, CAST(sp.num * 1000000 AS
 FROM bound b JOIN inventory v ON v.name = b.name AND v.routerip = b.routerip
 JOIN sp ON sp.routerip = b.routerip AND sp.snmpid = b.snmpid
 WHERE CAST(v.contract_speed AS DECIMAL(38,0)) > CAST(sp.num * 1000000 AS DECIMAL(38,0))"""
+
+
+INTERFACE_HISTORY_SQL = f"""WITH trimmed AS ({TRIM_WALKS_SQL}),
+walks AS (SELECT DISTINCT walk_id, routerip, cycle_id FROM walk_rows WHERE request_no = 0 AND request_oid = '{IFX}'),
+rows AS (SELECT t.*, w.routerip, w.cycle_id FROM trimmed t JOIN walks w USING (walk_id) WHERE t.stop = 'end'),
+snaps AS (SELECT routerip, cycle_id, max(walk_id) AS walk_id, row_number() OVER (PARTITION BY routerip ORDER BY cycle_id) AS seq FROM rows GROUP BY routerip, cycle_id),
+vals AS (
+  SELECT r.routerip, s.seq, r.oid, arg_max(r, struct_pack(a := r.request_no, b := r.pos)) AS v
+  FROM rows r JOIN snaps s ON s.walk_id = r.walk_id AND s.routerip = r.routerip AND s.cycle_id = r.cycle_id GROUP BY ALL
+),
+present AS (
+  SELECT n.routerip, n.seq, CAST(substr(n.oid, length('{IFX}.1.') + 1) AS BIGINT) AS snmpid, coalesce(n.v.text, lower(hex(n.v.bytes))) AS ifname,
+    CASE WHEN a.v.type = 'OctetString' THEN coalesce(a.v.text, lower(hex(a.v.bytes))) END AS alias, s.v.num AS speed_mbps
+  FROM vals n
+  LEFT JOIN vals a ON a.routerip = n.routerip AND a.seq = n.seq AND a.oid = '{IFX}.18.' || substr(n.oid, length('{IFX}.1.') + 1)
+  LEFT JOIN vals s ON s.routerip = n.routerip AND s.seq = n.seq AND s.oid = '{IFX}.15.' || substr(n.oid, length('{IFX}.1.') + 1)
+  WHERE regexp_full_match(n.oid, '{IFX.replace(".", "[.]")}[.]1[.][0-9]+') AND n.v.type = 'OctetString'
+),
+stretches AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY routerip, snmpid, ifname, alias, speed_mbps ORDER BY seq) AS stretch FROM present
+)
+SELECT p.routerip, p.snmpid, p.ifname, p.alias, p.speed_mbps, min(f.cycle_id) AS valid_from, arg_max(coalesce(n.cycle_id, -1), p.seq) AS valid_to_or_none
+FROM stretches p JOIN snaps f ON f.routerip = p.routerip AND f.seq = p.seq LEFT JOIN snaps n ON n.routerip = p.routerip AND n.seq = p.seq + 1
+GROUP BY p.routerip, p.snmpid, p.ifname, p.alias, p.speed_mbps, p.stretch"""
+INTERFACE_HISTORY_SQL = f"SELECT * EXCLUDE (valid_to_or_none), nullif(valid_to_or_none, -1) AS valid_to FROM ({INTERFACE_HISTORY_SQL})"

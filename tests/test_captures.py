@@ -1,7 +1,11 @@
 """Request matching and trap rows against brute-force Python versions over decoded captures."""
 
+import pytest
+
 from helpers import data_dir
+from portmeter.functions.ber import decode_message
 from portmeter.operators import captures as cap
+from portmeter.plans import captures
 from portmeter.sources.tables import Tables
 
 
@@ -49,3 +53,24 @@ def test_trap_rows(spark):
             assert r.trap_oid is None and r.generic_trap is not None
         else:
             assert r.enterprise is None and r.generic_trap is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feed_reconciliation_equals_plain_python(spark, folder):
+    t = Tables(spark, data_dir(folder))
+    captured, fed = {}, {}
+    for c in sorted(t.feed_captures.collect(), key=lambda c: (c.ts, c.capture_id)):
+        message = decode_message(c.payload)
+        if message["status"] == "ok" and message["pdu_type"] == "GetResponse":
+            for v in message["varbinds"]:
+                captured.setdefault((c.routerip, c.cycle_id), {})[v["oid"]] = (v["type"], v["num"], v["bytes"])
+    for v in sorted(t.poll_values.collect(), key=lambda v: (v.batch_no, v.pos)):
+        text = v.text.encode() if v.type == "OctetString" and v.text is not None else None
+        fed.setdefault((v.routerip, v.cycle_id), {})[v.oid] = (v.type, v.num, text)
+    want = []
+    for run in captured.keys() | fed.keys():
+        a, b = captured.get(run, {}), fed.get(run, {})
+        equal = sum(a[oid] == b[oid] for oid in a.keys() & b.keys())
+        status = "no_capture" if not a else "no_feed" if not b else "match" if equal == len(a.keys() | b.keys()) else "mismatch"
+        want.append((*run, equal, len(a.keys() & b.keys()) - equal, len(a.keys() - b.keys()), len(b.keys() - a.keys()), status))
+    assert sorted(tuple(r) for r in captures.capture_poll_reconcile(spark, data_dir(folder)).collect()) == sorted(want)

@@ -1,6 +1,8 @@
 """Request batching across partitions, against a brute-force numbering."""
 
+from helpers import data_dir
 from portmeter.operators import inventory as inv
+from portmeter.sources.tables import Tables
 
 
 def test_poll_batches_over_many_partitions(spark):
@@ -23,3 +25,11 @@ def test_poll_batches_over_many_partitions(spark):
         for b in range(0, len(oids), 20):
             expect[(router, b // 20)] = oids[b : b + 20]
     assert got == expect
+
+
+def test_repaired_ports_bind_to_the_interface_found(spark):
+    t = Tables(spark, data_dir("odd"))
+    repairs = inv.inventory_repair(t.ports, t.ifaces)
+    found = {(r.name, r.snmpid) for r in repairs.where("n_matches > 0").collect()}
+    bound = {(r.name, r.snmpid) for r in inv.resolve_ports(inv.repaired_ports(t.ports, repairs), t.ifaces).collect()}
+    assert found and found <= bound

@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import data_dir, rows_of_spark
 from portmeter.operators import reports
-from portmeter.plans import accounting
+from portmeter.plans import accounting, groups
+from portmeter.plans.common import Inputs
+from portmeter.sources.tables import Tables
 
 
 def test_report_line_format(spark):
@@ -45,3 +47,26 @@ def test_distinct_estimate_is_exact_when_small(spark):
         sub = df.filter(F.col("name").isin([f"port-{k}" for k in range(n)]))
         est = reports.distinct_ports_approx(sub).collect()[0].n_ports
         assert est == n if n < 100 else abs(est - n) <= 0.05 * n
+
+
+def test_load_of_a_chosen_window_equals_the_load_of_all_history(spark):
+    base = data_dir("odd")
+    deltas = Inputs(spark, base).deltas().persist()
+    for start, hours in ((dt.datetime(2024, 2, 28, 23, tzinfo=dt.timezone.utc), 2), (dt.datetime(2024, 2, 27, 0, tzinfo=dt.timezone.utc), 1)):
+        end = start + dt.timedelta(hours=hours)
+        want = reports.average_load(spark, deltas, span=3600 * hours, last=end - dt.timedelta(seconds=300))
+        got = accounting.average_load(spark, base, start, end)
+        assert rows_of_spark(got, got.columns) == rows_of_spark(want, got.columns) and got.where("in_avg is not null").count() > 0
+
+
+def test_jobs_accept_an_empty_feed(spark, tmp_path):
+    base = str(tmp_path)
+    tables = Tables(spark, data_dir("odd"))
+    for name in ("ports", "ifaces", "port_state", "contracts", "poll_values", "poll_outcomes"):
+        rows = getattr(tables, name)
+        (rows.limit(0) if name.startswith("poll") else rows).write.parquet(f"{base}/{name}.parquet")
+    state = accounting.write_state(spark, base)
+    assert rows_of_spark(state, state.columns) == rows_of_spark(tables.port_state, state.columns)
+    assert groups.group_backfill(spark, base).count() == tables.contracts.count()
+    for job in (accounting.accounting_backfill, accounting.average_load, accounting.accounting_resume, accounting.ledger_repair):
+        assert job(spark, base).count() == 0
