@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portmeter.functions.timefn import utc_hour
+from portmeter.functions.timefn import utc_date, utc_hour
+from portmeter.sources.schemas import POLL_OUTCOMES
 from portmeter.sources.versioned import VersionedTable, job_root
 from portmeter.streaming.feeds import read_stream, run_batches
 
@@ -20,6 +21,8 @@ HEALTH = T.StructType(
     ]
 )
 
+LANDED = T.StructType([*POLL_OUTCOMES.fields, T.StructField("day", T.DateType())])
+
 
 def hourly_health(outcomes: DataFrame) -> DataFrame:
     """Distinct outcome rows counted per router and UTC hour of sending."""
@@ -34,22 +37,22 @@ def hourly_health(outcomes: DataFrame) -> DataFrame:
 def stream_poll_health(spark: SparkSession, base: str, out: str | None = None, once: bool = True) -> DataFrame:
     """Run the health stream; returns the current counts per (router, hour).
 
-    Repeated rows are dropped by the stream's deduplication state, and there
-    is no watermark, so a row is counted however late it lands.  Each batch
-    writes the updated counts of the hours it touched; the current value of
-    an hour is its newest written row.
+    Each batch adds its outcomes to those landed so far and counts the hours it
+    touched again, so copies count once and a row counts however late it lands.
+    The current value of an hour is its newest written row.
     """
     root = out or job_root(spark, "stream_poll_health", base)
+    landed = VersionedTable(spark, f"{root}/landed")
     table = VersionedTable(spark, f"{root}/health")
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        landed.write(batch.distinct().withColumn("day", utc_date("sent_ts")), batch_id, ["day"])
+        touched = landed.read(batch_id, LANDED).select("routerip", "day", utc_hour("sent_ts").alias("hour")).distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        rows = landed.read_all(LANDED, below=batch_id + 1).where(F.col("day").isin(days)).drop("day")
+        table.write(hourly_health(rows).join(touched, ["routerip", "hour"], "left_semi"), batch_id)
 
-    run_batches(hourly_health(read_stream(spark, base, "poll_outcomes")), handle, f"{root}/checkpoint", "update", once)
+    run_batches(read_stream(spark, base, "poll_outcomes"), handle, f"{root}/checkpoint", "append", once)
     return current_health(table)
 
 

@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, also across a restart with new files landing."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 from portmeter.operators import accounting as acc
 from portmeter.operators import groups
+from portmeter.operators.traps import link_state as top_state
 from portmeter.plans import captures, sql_accounting
 from portmeter.plans.common import Inputs
 from portmeter.sources.tables import Tables
@@ -145,24 +147,50 @@ def test_all_versions_are_read_in_one_scan(spark):
     assert table.read_all(schema, below=2).count() == 4
 
 
-def test_stream_traps_and_health_equal_batch(spark):
-    src = data_dir("sf0.001")
-    got = traps.stream_traps(spark, src, out=tempfile.mkdtemp(prefix="out-"))
+def _in_three_landings(spark, src, table, seed, job, **options):
+    """Run ``job`` after each of three random parts of ``table`` has landed, the last with the first once more."""
+    land, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    rows = getattr(Tables(spark, src), table)
+    part = F.pmod(F.xxhash64(*rows.columns[:3], F.lit(seed)), F.lit(3))
+    for k in (0, 1, 2):
+        landing = rows.where((part == k) | ((part == 0) & F.lit(k == 2)))
+        landing.coalesce(1).write.mode("append").parquet(f"{land}/{table}.parquet")
+        got = job(spark, land, out=out, **options)
+    return got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_traps_equal_batch_over_restarts_and_late_copies(spark, folder):
+    src = data_dir(folder)
+    got = _in_three_landings(spark, src, "captures", 1, traps.stream_traps)
     cols = ["capture_id", "ts", "routerip", "version", "pdu_type", "trap_oid", "uptime", "n_varbinds"]
-    assert _rows(got, cols) == _rows(captures.trap_events(spark, src), cols)
-    h = health.stream_poll_health(spark, src, out=tempfile.mkdtemp(prefix="out-"))
-    batch = health.hourly_health(Tables(spark, src).poll_outcomes)
-    hc = ["routerip", "hour", "n_requests", "n_ok", "n_failed"]
-    assert _rows(h, hc) == _rows(batch, hc)
+    assert rows_of_spark(got, cols) == rows_of_spark(captures.trap_events(spark, src), cols)
+
 
+def test_stream_health_equals_batch_over_restarts_and_late_copies(spark):
+    src = data_dir("odd")
+    got = _in_three_landings(spark, src, "poll_outcomes", 2, health.stream_poll_health)
+    cols = ["routerip", "hour", "n_requests", "n_ok", "n_failed"]
+    assert _rows(got, cols) == _rows(health.hourly_health(Tables(spark, src).poll_outcomes), cols)
 
-def test_link_state_equals_batch(spark):
+
+def test_link_state_equals_batch_in_any_order(spark):
     from portmeter.operators import captures as cap
     from portmeter.operators import traps as top
 
     src = data_dir("sf0.01")
-    got = traps.link_state_current(spark, src, out=tempfile.mkdtemp(prefix="out-"))
+    got = _in_three_landings(spark, src, "captures", 3, traps.link_state_current)
     msgs = cap.decode_captures(Tables(spark, src).captures)
     expect = top.link_state(top.link_events(cap.trap_events(msgs), cap.explode_varbinds(msgs)))
     cols = ["routerip", "ifindex", "state", "since_ts", "n_changes"]
     assert _rows(got, cols) == _rows(expect, cols)
+
+
+def test_link_state_continues_from_the_stored_one(spark):
+    at = [dt.datetime(2024, 2, 27, h, tzinfo=dt.timezone.utc) for h in range(6)]
+    kinds = ["down", "up", "up", "down", "up", "down"]  # made-up link traps of two interfaces
+    events = spark.createDataFrame([(10 * p + h, at[h], 1, p, kinds[h]) for p in (1, 2) for h in range(6)], traps.LINK_EVENTS)
+    old = top_state(events.where("capture_id % 10 < 3 and ifindex = 1 or capture_id % 10 = 5 and ifindex = 2"))
+    new = events.where("capture_id % 10 >= 3 and ifindex = 1 or capture_id % 10 < 5 and ifindex = 2")
+    got = traps.continued_states(old, new, events.where("ifindex = 2"))  # only the second needs its history
+    assert _rows(got, old.columns) == _rows(top_state(events), old.columns)
