@@ -93,29 +93,34 @@ class WordTable:
     """Rows of numbers for distinct words, computed once per worker and word.
 
     ``make`` turns a list of new words (bytes) into their numbers, one after
-    another, and how many each word has.  The table starts afresh beyond ``most`` words, which bounds its memory and
-    never changes a result.
+    another, and how many each word has.  Words are found by their hashes in a sorted array, which takes a tenth of
+    a dict's memory and gives it back when freed.  The table starts afresh beyond ``most`` words or ``most_bytes``;
+    that never changes a result.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, most: int = 1_000_000):
-        self.make, self.dtype, self.most = make, dtype, most
+    def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, most: int = 1_000_000, most_bytes: int = 64 << 20):
+        self.make, self.dtype, self.most, self.most_bytes = make, dtype, most, most_bytes
         self._clear()
 
     def _clear(self) -> None:
-        self.at: dict[int, int] = {}
+        self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.starts, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.dtype)
 
     def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The words' numbers one after another, and how many each word has; ``keys``: their hashes, if at hand."""
-        if len(self.at) > self.most:
+        if len(self.at) > self.most or self.pool.nbytes > self.most_bytes:
             self._clear()
         distinct, first, where = np.unique(hashes(data, starts, ends) if keys is None else keys, return_index=True, return_inverse=True)
-        known = np.fromiter(map(self.at.get, distinct.tolist(), [-1] * len(distinct)), np.int64, len(distinct))
-        if len(new := np.flatnonzero(known < 0)):
+        place = np.searchsorted(self.keys, distinct)
+        near = np.minimum(place, max(len(self.keys) - 1, 0))
+        is_known = self.keys[near] == distinct if len(self.keys) else np.zeros(len(distinct), bool)
+        known = np.zeros(len(distinct), np.int64)
+        known[is_known] = self.at[near[is_known]]
+        if len(new := np.flatnonzero(~is_known)):
             raw = data.tobytes()
             made, sizes = self.make([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             known[new] = np.arange(len(self.at), len(self.at) + len(new))
-            self.at.update(zip(distinct[new].tolist(), known[new].tolist()))
+            self.keys, self.at = np.insert(self.keys, place[new], distinct[new]), np.insert(self.at, place[new], known[new])
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.pool = np.concatenate([self.pool, made.astype(self.dtype, copy=False)])
