@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portmeter.llm.components import connected_components
@@ -222,7 +222,7 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
     spelled = classes.select(F.col("h1").alias("node"), "least.doc_id")
     # First each set with the one that it meets most often.
     nearest = met.groupBy("h", "first").count().groupBy("h").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
-    links = compared(texts, sets, spelled, plausible(nearest.select(F.col("h").alias("a"), F.col("first").alias("b")), own), words)
+    links = compared(texts, sets, spelled, plausible(nearest.select(F.col("h").alias("a"), F.col("first").alias("b")), own).select("a", "b"), words)
     parts = connected_components(links)
     members = met.select("key", F.col("h").alias("node")).union(met.select("key", F.col("first").alias("node")))
     members = written(members.distinct(), "shingle_members")
@@ -230,18 +230,27 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
     mixed = written(_mixed(members, parts), "shingle_members")
     hub = mixed.groupBy("key").agg(F.min(F.struct("part", "node")).alias("hub"))
     toward = mixed.join(hub, "key").where("part != hub.part").select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "part", F.col("hub.part").alias("low")).distinct()
-    toward = plausible(toward, own).groupBy("part", "low").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-    links = links.union(compared(texts, sets, spelled, toward, words))
+    toward = plausible(toward, own).groupBy("part", "low").agg(F.min(F.struct("apart", "a", "b")).alias("pair"))
+    tried = written(toward.select(*_ordered("pair.a", "pair.b")), "text_pairs")
+    links = links.union(compared(texts, sets, spelled, tried, words))
     parts = connected_components(links)
-    # At last all pairs that could still join components.
-    left = _mixed(mixed.select("key", "node"), parts).join(own, "node")
-    sides = [left.select("key", *[F.col(c).alias(f"{c}_{side}") for c in left.columns if c != "key"]) for side in "ab"]
-    across = sides[0].join(sides[1], (sides[0]["key"] == sides[1]["key"]) & F.expr("part_a < part_b") & _can_be_similar())
-    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    parts = connected_components(links.union(compared(texts, sets, spelled, across, words)))
+    # At last whatever could still join two components: their closest pair, and more of them while they stay apart.
+    most, more = 1, True
+    while more:
+        mixed = written(_mixed(mixed.select("key", "node"), parts), "shingle_members")
+        across = _across(mixed.join(own, "node")).join(tried, ["a", "b"], "left_anti")
+        closest = F.row_number().over(Window.partitionBy("low", "high").orderBy("apart", "a", "b"))
+        ranked = written(across.withColumn("place", closest).where(F.col("place") <= most + 1), "text_pairs")
+        more = not ranked.where(F.col("place") > most).isEmpty()
+        pairs = ranked.where(F.col("place") <= most).select("a", "b")
+        found = compared(texts, sets, spelled, pairs, words)
+        if not found.isEmpty():
+            links = links.union(found)
+            parts = connected_components(links)
+        tried, most = tried.union(pairs), most * 900
 
     linked = classes.select("h1", "h2", "n_shingles", F.col("least").alias("own")).join(parts, F.col("h1") == F.col("node"), "left")
-    names = linked.where("component is not null").groupBy("component").agg(F.min("own").alias("least"))
+    names = written(linked.where("component is not null").groupBy("component").agg(F.min("own").alias("least")), "component_names")
     named = linked.join(names, "component", "left").select("h1", "h2", "n_shingles", F.coalesce("least", "own").alias("least"))
     return sets.drop(*SKETCH, "wide").join(named, ["h1", "h2", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "least")
 
@@ -253,6 +262,18 @@ def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
     return placed.join(several, "key")
 
 
+def _ordered(a: str, b: str) -> list[Column]:
+    """The same columns ``a`` and ``b`` whichever way round a pair is given."""
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that share a key, may be similar and are in different components, ``low`` and ``high``."""
+    sides = [members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in members.columns if c != "key"]) for side in "ab"]
+    pairs = sides[0].join(sides[1], (sides[0]["key"] == sides[1]["key"]) & F.expr("part_a < part_b") & _can_be_similar())
+    return pairs.select(*_ordered("node_a", "node_b"), F.col("part_a").alias("low"), F.col("part_b").alias("high"), _flipped().alias("apart")).distinct()
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near copies: the row with the smallest ``doc_id`` of each group of similar texts stays.
 
@@ -281,18 +302,22 @@ def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 4)
     return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _flipped() -> Column:
+    """In how many bits the sketches of sides a and b differ."""
+    return sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+
+
 def _can_be_similar() -> Column:
     """Whether the sketches of sides a and b differ in no more bits than similar sets of their sizes can."""
-    flipped = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
-    return flipped * 9 <= F.col("size_a") + F.col("size_b")
+    return _flipped() * 9 <= F.col("size_a") + F.col("size_b")
 
 
 def plausible(pairs: DataFrame, own: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) that their sizes and sketches don't rule out."""
+    """``pairs`` (``a``, ``b``) that their sizes and sketches don't rule out, and how many bits are ``apart``."""
     columns = pairs.columns
     for side in ("a", "b"):
         pairs = pairs.join(own.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in own.columns if c != "node"]), side)
-    return pairs.where(_can_be_similar()).select(columns)
+    return pairs.where(_can_be_similar()).select(*columns, _flipped().alias("apart"))
 
 
 def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
