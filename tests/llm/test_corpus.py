@@ -217,3 +217,20 @@ def test_jobs_cover_whole_tables(spark):
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
     for job in (queries.languages, queries.text_scores, queries.mixed_sources):
         assert job(spark, folder).count() == n
+
+
+def test_short_lists_are_topped_up(spark):
+    """Five vectors far from a crowd: their own lists hold too few neighbours, so all candidates are searched."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(5, 6)) * 0.01 - 40, rng.normal(size=(400, 6))])
+    rows = [(i, p) for i, p in enumerate(x.tolist())]
+    table = spark.createDataFrame([*rows, rows[0], (6, rows[7][1])], "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest(table, table.vec_id < 5, k=20, list_size=10, first=1, reach=1.0).collect()
+    scores = x[:5] @ x.T
+    scores[np.arange(5), np.arange(5)] = -np.inf
+    scores[:, 6] = np.maximum(scores[:, 6], scores[:, 7])
+    want = [(q, r + 1, int(v)) for q in range(5) for r, v in enumerate(np.lexsort((np.arange(405), -scores[q]))[:20])]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == want
+    few = nearest_vectors.nearest(table.where("vec_id < 4"), table.vec_id == 1, k=20).collect()
+    assert len(few) == 3
+    assert nearest_vectors.nearest(table.where("false"), table.vec_id == 1, k=20).count() == 0
