@@ -9,6 +9,7 @@ done once per distinct word.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -136,11 +137,13 @@ _worker_tables: dict[str, object] = {}
 def worker_table[T](name: str, build: Callable[[], T]) -> T:
     """The table called ``name``, kept by this worker until it needs another, so that later tasks can use it."""
     if name not in _worker_tables:
-        _worker_tables.clear()
+        drop_tables()
         _worker_tables[name] = build()
     return _worker_tables[name]
 
 
 def drop_tables() -> None:
-    """Free what this worker keeps, before work that needs none of it."""
+    """Free what this worker keeps, before work that needs none of it, and give unused memory back to the system."""
     _worker_tables.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
