@@ -25,3 +25,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where("was != component").isEmpty():
             return labels
+
+
+def joined_components(parts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``parts`` (``node``, ``component``) after further ``edges`` (``a``, ``b``), which may bring new nodes.
+
+    Only links between different components are followed, each component counting as one node.
+    """
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    placed = written(nodes.join(parts, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "labels")
+    for side in ("a", "b"):
+        edges = edges.join(placed.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")), side)
+    between = edges.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).where("a != b").distinct()
+    merged = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    every = parts.unionByName(placed.join(parts, "node", "left_anti"))
+    return written(every.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "labels")

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portmeter.llm.components import connected_components
+from portmeter.llm.components import connected_components, joined_components
 from portmeter.llm.storage import written
 from portmeter.llm.words import chunks, drop_tables, hashes, mix, word_spans
 
@@ -222,8 +222,7 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
     spelled = classes.select(F.col("h1").alias("node"), "least.doc_id")
     # First each set with the one that it meets most often.
     nearest = met.groupBy("h", "first").count().groupBy("h").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
-    links = compared(texts, sets, spelled, plausible(nearest.select(F.col("h").alias("a"), F.col("first").alias("b")), own).select("a", "b"), words)
-    parts = connected_components(links)
+    parts = connected_components(compared(texts, sets, spelled, plausible(nearest.select(F.col("h").alias("a"), F.col("first").alias("b")), own).select("a", "b"), words))
     members = met.select("key", F.col("h").alias("node")).union(met.select("key", F.col("first").alias("node")))
     members = written(members.distinct(), "shingle_members")
     # Then, where a key joins different components, one pair of texts for each that it joins with its smallest.
@@ -232,8 +231,7 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
     toward = mixed.join(hub, "key").where("part != hub.part").select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "part", F.col("hub.part").alias("low")).distinct()
     toward = plausible(toward, own).groupBy("part", "low").agg(F.min(F.struct("apart", "a", "b")).alias("pair"))
     tried = written(toward.select(*_ordered("pair.a", "pair.b")), "text_pairs")
-    links = links.union(compared(texts, sets, spelled, tried, words))
-    parts = connected_components(links)
+    parts = joined_components(parts, compared(texts, sets, spelled, tried, words))
     # At last whatever could still join two components: their closest pair, and more of them while they stay apart.
     most, more = 1, True
     while more:
@@ -245,8 +243,7 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
         pairs = ranked.where(F.col("place") <= most).select("a", "b")
         found = compared(texts, sets, spelled, pairs, words)
         if not found.isEmpty():
-            links = links.union(found)
-            parts = connected_components(links)
+            parts = joined_components(parts, found)
         tried, most = tried.union(pairs), most * 900
 
     linked = classes.select("h1", "h2", "n_shingles", F.col("least").alias("own")).join(parts, F.col("h1") == F.col("node"), "left")
@@ -281,11 +278,14 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     repeat both id and text, one stays.  Texts without words are in no group.
     """
     groups = written(_grouped(docs).select("doc_id", "row", "n_shingles", F.col("least.row").alias("stays")), "text_groups")
-    kept = docs.withColumn("_row", _row()).join(small(groups.where("row != stays").select(F.col("row").alias("_row")).distinct()), "_row", "left_anti")
-    repeated = groups.where("n_shingles > 0 or doc_id is not null").groupBy(F.col("row").alias("_row")).count().where("count > 1")
-    repeated = small(repeated.select("_row"))
-    single = kept.join(repeated, "_row", "left_anti")
-    return single.unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
+    key = "row"
+    while key.lower() in {c.lower() for c in docs.columns}:
+        key += "_"
+    kept = docs.withColumn(key, _row()).join(small(groups.where("row != stays").select(F.col("row").alias(key)).distinct()), key, "left_anti")
+    repeated = groups.where("n_shingles > 0 or doc_id is not null").groupBy(F.col("row").alias(key)).count().where("count > 1")
+    repeated = small(repeated.select(key))
+    single = kept.join(repeated, key, "left_anti")
+    return single.unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key])).select(docs.columns)
 
 
 def _common_shingles(texts: DataFrame, words: int, share: float, least: int = 4) -> np.ndarray:

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from portmeter.llm import embedding_links, language_id, mixing, nearest_vectors, packing, similar_texts, text_model, token_counts, token_files, url_rules
+from portmeter.llm import components, embedding_links, language_id, mixing, nearest_vectors, packing, similar_texts, text_model, token_counts, token_files, url_rules
 from portmeter.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -117,7 +117,7 @@ def test_different_texts_may_share_an_id_or_have_none(spark):
     a, b, c, d = texts
     rows = [(1, a), (2, a + " more"), (2, b), (2, c), (3, c + " more"), (None, d), (None, d + " more"), (None, b + " more"), (4, None), (2, b)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = sorted(((r.doc_id or 0), r.text or "") for r in similar_texts.one_of_each(docs).collect())
+    kept = sorted(((r.doc_id or 0), r.text or "") for r in similar_texts.one_of_each(docs.selectExpr("*", "1 AS row", "2 AS ROW_2", "3 AS _row")).where("row = 1 AND _row = 3").collect())
     assert [x for x in kept if x[0]] == [(1, a), (2, b), (2, c), (4, "")]
     assert len(kept) == 5 and kept[0][1] in (d, d + " more")
     groups = {(r.doc_id, r.component_id) for r in similar_texts.similar_texts(docs).collect()}
@@ -234,3 +234,13 @@ def test_short_lists_are_topped_up(spark):
     few = nearest_vectors.nearest(table.where("vec_id < 4"), table.vec_id == 1, k=20).collect()
     assert len(few) == 3
     assert nearest_vectors.nearest(table.where("false"), table.vec_id == 1, k=20).count() == 0
+
+
+def test_components_grow_with_further_links(spark):
+    """Chains, a star and new nodes, linked in two steps, give the components of all links at once."""
+    first = spark.createDataFrame([(1, 2), (2, 3), (7, 8), (9, 8), (20, 21)], "a long, b long")
+    then = spark.createDataFrame([(9, 3), (3, 9), (1, 3), (30, 31), (0, 21), (8, 40)], "a long, b long")
+    parts = components.joined_components(components.connected_components(first), then)
+    want = {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 9: 1, 40: 1, 0: 0, 20: 0, 21: 0, 30: 30, 31: 30}
+    assert sorted(map(tuple, parts.collect())) == sorted(want.items())
+    assert sorted(map(tuple, components.joined_components(parts, then.where("false")).collect())) == sorted(want.items())
