@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from portmeter.plans import accounting
-from portmeter.sources.versioned import VersionedTable, job_root
+from portmeter.sources.versioned import VersionedTable, job_root, write_text_by_key
 from helpers import data_dir
 
 
@@ -26,3 +28,12 @@ def test_resume_after_any_run(spark, tmp_path, place):
     for _ in range(2):  # a second start changes nothing
         rows = accounting.accounting_resume(spark, base, cut, str(tmp_path / "resumed"))
         assert sorted(map(str, rows.collect())) == sorted(map(str, whole.where(f"cycle_id > {cut}").collect()))
+
+
+def test_text_files_of_keys_too_long_for_a_folder_name(spark, tmp_path):
+    keys = ["port", "long " * 60 + "a", "long " * 60 + "b", "ж/" * 60]
+    lines = spark.createDataFrame([(k, i, f"{k} {i}") for k in keys for i in (2, 1)], "name string, at int, line string")
+    path = write_text_by_key(lines, "name", "at", "line", str(tmp_path))
+    files = [f.read_text().splitlines() for f in Path(path).glob("name=*/*.txt")]
+    assert sorted(files) == sorted([f"{k} 1", f"{k} 2"] for k in keys)
+    assert Path(path, "name=port").is_dir()
