@@ -12,3 +12,11 @@ def plan_of(df) -> str:
 def test_numeric_values_look_for_copies_after_the_shuffle(spark):
     plan = plan_of(polls.numeric_values(Tables(spark, data_dir("sf0.001")).poll_values))
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_dropping_failed_polls_looks_for_copies_after_the_shuffle(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    above, below = plan_of(polls.drop_failed_polls(t.poll_values, t.poll_outcomes)).split("REPARTITION_BY_NUM")
+    # Copies are dropped above the only shuffle of values; below it, failed runs are taken out first.
+    assert "HashAggregate" in above and "Exchange hash" not in above.removesuffix(above.splitlines()[-1])
+    assert "Aggregate" not in below[: below.index("Join")]
