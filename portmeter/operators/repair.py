@@ -19,7 +19,7 @@ def recomputed_rows(ledger: DataFrame, samples: DataFrame, late: DataFrame, inve
     first = late.groupBy("name").agg(F.min("poll_ts").alias("from_ts"))
     good = ledger.join(first, "name").where("poll_ts < from_ts").drop("from_ts")
     state = port_state.join(first, "name", "left_semi")
-    state = acc.fold_state(state, good, acc.period_volume(acc.traffic_volume(good), state))
+    state = acc.fold_state(state, good)
     due = samples.join(first, "name").where("poll_ts >= from_ts").drop("from_ts")
     return acc.port_ledger(due, inventory, state)
 

@@ -1,8 +1,10 @@
 """How often jobs read and shuffle the polls."""
 
 from helpers import data_dir
+from portmeter.operators import accounting as acc
 from portmeter.operators import polls
 from portmeter.plans import accounting
+from portmeter.plans.common import Inputs
 from portmeter.sources.tables import Tables
 
 
@@ -27,3 +29,8 @@ def test_the_ledger_reads_and_shuffles_polls_once(spark):
     plan = plan_of(accounting.period_volume(spark, data_dir("sf0.001")))
     assert plan.count("poll_values.parquet") == 1 and plan.count("REPARTITION_BY") == 1
     assert "Exchange" not in plan[: plan.index("Window")].replace("BroadcastExchange", "")
+
+
+def test_port_state_follows_from_one_reading_of_the_ledger(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    assert plan_of(acc.fold_state(i.t.port_state, i.ledger())).count("poll_values.parquet") == 1
