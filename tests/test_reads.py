@@ -34,3 +34,9 @@ def test_the_ledger_reads_and_shuffles_polls_once(spark):
 def test_port_state_follows_from_one_reading_of_the_ledger(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     assert plan_of(acc.fold_state(i.t.port_state, i.ledger())).count("poll_values.parquet") == 1
+
+
+def test_samples_and_rejects_come_from_one_shuffle_of_counters(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    plan = plan_of(polls.judged_port_runs(i.t.poll_values, i.t.poll_outcomes, i.port_bindings))
+    assert "FullOuter" not in plan and "Exchange" not in plan[: plan.index("REPARTITION_BY")].rsplit("\n", 1)[0]
