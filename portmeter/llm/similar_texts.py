@@ -20,9 +20,9 @@ the possible differences are left out.  A pair is certain to meet at the first
 step that suffices for either set.
 Each set also has a sketch of 512 bits, in which every shingle flips one.  Sketches
 never differ in more bits than the sets do in shingles, so most candidates that only
-share a passage are ruled out within the join; long texts have a second sketch that is
-as wide as they need.  The others are compared exactly, on whole sets of 64-bit shingle
-hashes.
+share a passage are ruled out within the join.  Such a sketch says little of longer texts,
+so these have one of 2,048 bits as well, and one that is as wide as they need.  The
+others are compared exactly, on whole sets of 64-bit shingle hashes.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ from portmeter.llm.storage import written
 from portmeter.llm.words import chunks, drop_tables, hashes, mix, word_spans
 
 SKETCH = [f"bits{i}" for i in range(8)]
-SETS = "doc_id long, row long, n_shingles long, h1 long, h2 long, " + ", ".join(f"{c} long" for c in SKETCH) + ", wide binary"
+#: Numbers in the second sketch, which texts of more than LONG shingles have.
+MORE, LONG = 32, 256
+SETS = "doc_id long, row long, n_shingles long, h1 long, h2 long, " + ", ".join(f"{c} long" for c in SKETCH) + ", more array<long>, wide binary"
 #: Smallest set sizes of the bands; no two different sets below 4 shingles are similar enough.
 BANDS = np.unique(np.concatenate([[1, 4], np.ceil(4 * 1.8 ** np.arange(1, 60)).astype(np.int64)]))
 _SALTS = [np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A99, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -74,14 +76,21 @@ class Shingles:
         ends = np.cumsum(self.size)
         return running[ends] - running[ends - self.size]
 
-    def sketch(self) -> np.ndarray:
-        """A row of numbers for each text, in whose bits each shingle has flipped one."""
-        width = 64 * len(SKETCH)
-        at = self.doc * width + (self.value >> np.uint64(20)).astype(np.int64) % width
-        odd = np.bincount(at, minlength=len(self.size) * width) & 1
+    def sketch(self, numbers: int = len(SKETCH), least: int = -1) -> np.ndarray:
+        """A row of numbers for each text of more than ``least``, in whose bits each shingle has flipped one."""
+        width, long = 64 * numbers, self.size > least
+        mine = long[self.doc]
+        at = (np.cumsum(long) - 1)[self.doc[mine]] * width + (self.value[mine] >> np.uint64(20)).astype(np.int64) % width
+        odd = np.bincount(at, minlength=int(long.sum()) * width) & 1
         return np.packbits(odd.astype(bool).reshape(-1, width), axis=1).view(np.int64)
 
-    def wide_sketches(self, least: int = 256) -> list[bytes | None]:
+    def long_sketches(self) -> pa.Array:
+        """Sketches of MORE numbers for texts of more than LONG shingles, null for others."""
+        long = self.size > LONG
+        ends = np.concatenate([[0], np.cumsum(long * MORE)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(self.sketch(MORE, LONG).ravel()), mask=pa.array(~long))
+
+    def wide_sketches(self, least: int = LONG) -> list[bytes | None]:
         """The same with two to four bits for each shingle, for texts of more than ``least``."""
         width = np.where(self.size > least, 2 ** np.ceil(np.log2(np.maximum(2 * self.size, 8))).astype(np.int64), 0)
         ends = np.cumsum(width)
@@ -167,12 +176,12 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
                 s = Shingles(data, bounds, words)
                 h = [pa.array(s.total(mix(s.value ^ _SALTS[k])).view(np.int64)) for k in (0, 1)]
                 bits = [pa.array(x) for x in np.ascontiguousarray(s.sketch().T)]
-                yield pa.RecordBatch.from_arrays([*(b[c].slice(done, len(s.size)) for c in ("doc_id", "row")), pa.array(s.size), *h, *bits, pa.array(s.wide_sketches(), pa.binary())], ["doc_id", "row", "n_shingles", "h1", "h2", *SKETCH, "wide"])
+                yield pa.RecordBatch.from_arrays([*(b[c].slice(done, len(s.size)) for c in ("doc_id", "row")), pa.array(s.size), *h, *bits, s.long_sketches(), pa.array(s.wide_sketches(), pa.binary())], ["doc_id", "row", "n_shingles", "h1", "h2", *SKETCH, "more", "wide"])
                 done += len(s.size)
 
     sets = written(texts.mapInArrow(summarise, SETS), "shingle_sets")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("least")
-    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(least, *[F.max(c).alias(c) for c in SKETCH]), "shingle_classes")
+    classes = written(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(least, *[F.max(c).alias(c) for c in (*SKETCH, "more")]), "shingle_classes")
     common = _common_shingles(texts, words, sample / max(1, sets.count()))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +206,7 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(h1[chosen][text].view(np.int64))], ["key", "h"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From rows in order of key: those with the key of an earlier, different set, and that key's first set."""
+        """From rows in order of key: the sets with the key of an earlier, different one, and that key's first set."""
         last_key, last_h, last_first = None, None, None
         for b in batches:
             key, h = b["key"].to_numpy(), b["h"].to_numpy()
@@ -213,17 +222,18 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
             again[0] = h[0] != last_h
             out = ~new & again & (h != first)
             last_key, last_h, last_first = key[-1], h[-1], first[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (key, h, first)], ["key", "h", "first"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (h, first)], ["h", "first"])
 
     keys = texts.mapInArrow(emit, "key long, h long").repartition("key").sortWithinPartitions("key", "h")
-    met = written(keys.mapInArrow(meet, "key long, h long, first long"), "shingle_meetings")
+    met = written(keys.mapInArrow(meet, "h long, first long"), "shingle_meetings")
 
-    own = classes.select(F.col("h1").alias("node"), F.col("n_shingles").alias("size"), *SKETCH)
+    own = classes.select(F.col("h1").alias("node"), F.col("n_shingles").alias("size"), *SKETCH, "more")
     spelled = classes.select(F.col("h1").alias("node"), "least.doc_id")
     # First each set with the one that it meets most often.
     nearest = met.groupBy("h", "first").count().groupBy("h").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
     parts = connected_components(compared(texts, sets, spelled, plausible(nearest.select(F.col("h").alias("a"), F.col("first").alias("b")), own).select("a", "b"), words))
-    members = met.select("key", F.col("h").alias("node")).union(met.select("key", F.col("first").alias("node")))
+    # Similar sets share most of their keys.  So keys with the same first set count as one, or each would bring the same pairs.
+    members = met.select(F.col("first").alias("key"), F.col("h").alias("node")).union(met.select(F.col("first").alias("key"), F.col("first").alias("node")))
     members = written(members.distinct(), "shingle_members")
     # Then, where a key joins different components, one pair of texts for each that it joins with its smallest.
     mixed = written(_mixed(members, parts), "shingle_members")
@@ -249,7 +259,7 @@ def _grouped(docs: DataFrame, words: int = 5, sample: int = 10_000) -> DataFrame
     linked = classes.select("h1", "h2", "n_shingles", F.col("least").alias("own")).join(parts, F.col("h1") == F.col("node"), "left")
     names = written(linked.where("component is not null").groupBy("component").agg(F.min("own").alias("least")), "component_names")
     named = linked.join(names, "component", "left").select("h1", "h2", "n_shingles", F.coalesce("least", "own").alias("least"))
-    return sets.drop(*SKETCH, "wide").join(named, ["h1", "h2", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "least")
+    return sets.drop(*SKETCH, "more", "wide").join(named, ["h1", "h2", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "least")
 
 
 def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
@@ -308,8 +318,10 @@ def _flipped() -> Column:
 
 
 def _can_be_similar() -> Column:
-    """Whether the sketches of sides a and b differ in no more bits than similar sets of their sizes can."""
-    return _flipped() * 9 <= F.col("size_a") + F.col("size_b")
+    """Whether the sizes and sketches of sides a and b differ by no more than similar sets of their sizes can."""
+    most = F.col("size_a") + F.col("size_b")
+    flipped = F.aggregate(F.zip_with("more_a", "more_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (F.abs(F.col("size_a") - F.col("size_b")) * 9 <= most) & (_flipped() * 9 <= most) & F.coalesce(flipped * 9 <= most, F.lit(True))
 
 
 def plausible(pairs: DataFrame, own: DataFrame) -> DataFrame:

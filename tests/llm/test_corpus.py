@@ -5,10 +5,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from portmeter.llm import components, embedding_links, language_id, mixing, nearest_vectors, packing, similar_texts, text_model, token_counts, token_files, url_rules
 from portmeter.llm.tokens import tokenizer_path
+from portmeter.llm.words import text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 BASE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from a tall old oak near the quiet river bank"
@@ -112,6 +114,16 @@ def test_similar_texts_equal_brute_force(spark, docs, long):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_long_texts_that_share_a_passage_are_ruled_out_before_they_are_compared(spark):
+    texts = [" ".join(f"{name}{i}" if i > 300 else f"shared{i}" for i in range(2000)) for name in "ab"]  # made-up words
+    data, bounds = text_bytes(pa.array([*texts, texts[0] + " more"]))
+    s = similar_texts.Shingles(data, bounds, 5)
+    rows = [(i, int(n), *map(int, bits), more) for i, (n, bits, more) in enumerate(zip(s.size, s.sketch(), s.long_sketches().to_pylist()))]
+    own = spark.createDataFrame(rows, "node long, size long, " + ", ".join(f"{c} long" for c in similar_texts.SKETCH) + ", more array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [(r.a, r.b) for r in similar_texts.plausible(pairs, own).collect()] == [(0, 2)]
+
+
 def test_different_texts_may_share_an_id_or_have_none(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]  # made-up words
     a, b, c, d = texts
