@@ -179,20 +179,18 @@ class SpanModel:
         return self.score(proposal["features"]) >= limit
 
 
-def fit(docs: DataFrame, sample_docs: int = 20_000, certainty: float = 0.9) -> SpanModel:
-    """Learn from about ``sample_docs`` documents, chosen by hash, which proposals are personal data.
+def fit(docs: DataFrame, certainty: float = 0.9) -> SpanModel:
+    """Learn from all documents which proposals are personal data.
 
-    A quarter of the sample calibrates.  Rules confirm only part of what is
+    A quarter of the documents, chosen by hash, calibrates.  Rules confirm only part of what is
     personal, so a score is divided by the mean score of confirmed proposals of
     its kind; proposals count from a quotient of ``certainty`` on.  Without
     confirmed and unconfirmed examples nothing is learned, and a kind without
     confirmed examples gets no further spans.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    key = F.xxhash64("doc_id", "text")
-    sample = docs.where(F.pmod(key, F.lit(1 << 20)) < share * (1 << 20)).select(F.coalesce("text", F.lit("")).alias("text"), key.alias("_key"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("_key"))
     # Plain explode would first filter on the array's size, for which Spark evaluates every pattern again.
-    rows = _proposals(sample, "text").select("_key", F.explode_outer("_proposed").alias("p")).where("p is not null")
+    rows = _proposals(texts, "text").select("_key", F.explode_outer("_proposed").alias("p")).where("p is not null")
     rows = written(rows.select("_key", "p.kind", F.col("p.confirmed").cast("double").alias("label"), "p.features"), "span_examples")
     calibrates = F.pmod(F.shiftright("_key", 20), F.lit(4)) == 0
     seen = {row.label for row in rows.where(~calibrates).select("label").distinct().collect()}

@@ -68,6 +68,13 @@ def test_learned_spans_on_held_out_texts(spark, calls):
     assert [r.n_phone for r in got] == [0, 0, 1, 0]
 
 
+def test_few_examples_in_many_texts_are_learned_from(spark, calls):
+    others = spark.range(1000, 400_000).selectExpr("id AS doc_id", "'nothing' AS text")
+    model = personal_data.fit(calls.where("doc_id < 40").union(others))
+    held_out = spark.createDataFrame([(1, "please call me on (312) 555-1234 today")], "doc_id long, text string")
+    assert personal_data.find(held_out, model).first().spans == "phone:18:32"
+
+
 def test_nothing_to_learn_from(spark, calls):
     for docs in (calls.limit(0), calls.where("doc_id % 2 = 1"), spark.createDataFrame([(None, None)], "doc_id long, text string")):
         model = personal_data.fit(docs)
