@@ -5,7 +5,8 @@ sets of centres with halving radii.  Two trees, or one with itself, are walked
 down together, and a pair of nodes is dropped as soon as their centres are
 further apart than the threshold and both covering radii allow.  The top of the
 tree cuts the vectors into cells, which Spark deals out; equal vectors count as
-one with a weight.
+one with a weight.  Where vectors are spread too evenly for centres to gather
+them, the tree ends early and its leaves are compared as whole matrices.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class CoverTree:
         self.points = points
         parent, radius = np.zeros(len(points), np.int64), 1.0
         self.levels = []  # of each level: its centres, their covering radii and the parents of its nodes
-        while True:
+        while self._gathers(parent, radius):
             centres, node = self._net(parent, radius)
             away = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", points, points[centres[node]]), 0))
             cover = np.zeros(len(centres))
@@ -55,7 +56,14 @@ class CoverTree:
             if radius <= finest:
                 break
             radius /= 2
-        self.leaf = node
+        self.leaf = parent
+
+    def _gathers(self, parent: np.ndarray, radius: float) -> bool:
+        """Whether centres of this radius hold two points or more on average, judged by ROWS points."""
+        some = np.linspace(0, len(parent) - 1, min(len(parent), ROWS)).astype(np.int64)
+        close = distance(self.points[some], self.points[some]) <= radius
+        close &= parent[some][:, None] == parent[some]
+        return bool(np.count_nonzero(close) >= 2 * len(some))
 
     def _net(self, parent: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Centres that leave no point further than ``radius`` from one under the same parent, and each point's."""
@@ -115,7 +123,7 @@ def link_group(points: np.ndarray, weights: np.ndarray, home: np.ndarray, side:
     tree = CoverTree(points, reach / 2)
     order = np.argsort(tree.leaf, kind="stable")
     ends = np.searchsorted(tree.leaf[order], np.arange(int(tree.leaf.max()) + 2))
-    links, group = np.zeros(len(points), np.int64), np.arange(len(points))
+    links, group, rough = np.zeros(len(points), np.int64), np.arange(len(points)), points.astype(np.float32)
 
     def top(i: int) -> int:
         while group[i] != i:
@@ -130,6 +138,8 @@ def link_group(points: np.ndarray, weights: np.ndarray, home: np.ndarray, side:
             continue
         for a in np.split(a_all, range(ROWS, len(a_all), ROWS)):
             for b in np.split(b_all, range(ROWS, len(b_all), ROWS)):
+                if (rough[a] @ rough[b].T).max() < cosine - 1e-3:  # single precision is twice as fast, and most find nothing
+                    continue
                 near = (points[a] @ points[b].T >= cosine) & (home[a][:, None] | home[b])
                 same = tree.leaf[b] == leaf
                 near &= ~same | (a[:, None] < b)
@@ -146,6 +156,15 @@ def link_group(points: np.ndarray, weights: np.ndarray, home: np.ndarray, side:
     return links, np.fromiter(map(top, range(len(points))), np.int64, len(points))
 
 
+def _cells_help(pool: np.ndarray, centres: np.ndarray, cosine: float) -> bool:
+    """Whether the vectors of a sample would visit less than half of the cells around ``centres``."""
+    away = distance(pool, centres)
+    own = away.argmin(axis=1)
+    radius = np.zeros(len(centres))
+    np.maximum.at(radius, own, away.min(axis=1))
+    return bool((away <= radius + np.sqrt(2 - 2 * cosine)).mean() < 0.5)
+
+
 def link(vectors: DataFrame, cosine: float, cell_size: int = 20_000, block: int = 8192, most_cells: int = 256) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
@@ -155,7 +174,8 @@ def link(vectors: DataFrame, cosine: float, cell_size: int = 20_000, block: int
     rows link with each other; other columns are ignored.
 
     The centres of the top cells come from a hash sample of at most about 4,000
-    vectors; each cell is compared in blocks of about ``block`` vectors.
+    vectors; each cell is compared in blocks of about ``block`` vectors.  If cells
+    would hardly keep vectors apart, a label is one cell.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     good = usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -170,7 +190,7 @@ def link(vectors: DataFrame, cosine: float, cell_size: int = 20_000, block: int
         while len(chosen) < cells:
             chosen.append(int(away.argmax()))
             away = np.minimum(away, distance(pool, pool[chosen[-1:]])[:, 0])
-        centres = pool[chosen]
+        centres = pool[chosen] if _cells_help(pool, pool[chosen], cosine) else None
     else:
         centres = None
 

@@ -256,3 +256,14 @@ def test_components_grow_with_further_links(spark):
     want = {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 9: 1, 40: 1, 0: 0, 20: 0, 21: 0, 30: 30, 31: 30}
     assert sorted(map(tuple, parts.collect())) == sorted(want.items())
     assert sorted(map(tuple, components.joined_components(parts, then.where("false")).collect())) == sorted(want.items())
+
+
+def test_evenly_spread_vectors_are_compared_as_matrices_and_clusters_by_a_tree():
+    rng = np.random.default_rng(8)
+    spread = rng.normal(size=(3000, 64))
+    gathered = spread[rng.integers(0, 60, 3000)] + rng.normal(size=(3000, 64)) * 0.2
+    for points, has_levels in ((spread, False), (gathered, True)):
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        assert bool(embedding_links.CoverTree(points, 0.18).levels) == has_levels
+        links, _ = embedding_links.link_group(points, np.ones(3000, np.int64), np.ones(3000, bool), None, 0.93)
+        assert links.tolist() == ((points @ points.T >= 0.93).sum(axis=1) - 1).tolist()
