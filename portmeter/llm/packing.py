@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from portmeter.llm.storage import written
 from portmeter.llm.tokens import encoder, with_end
+from portmeter.llm.words import short_batches
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SHARDS = 64
@@ -36,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in short_batches(batches):
             ids, counts = with_end(*encoder(tokenizer).encode(b["text"]), end_id)
             raw = memoryview(ids.astype("<u4")).cast("B")
             pieces = -(-counts // capacity)

@@ -9,6 +9,7 @@ done once per distinct word.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -53,16 +54,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and bounds of runs of whole texts, each run about ``size`` bytes unless one text is longer."""
-    data, bounds = text_bytes(texts)
+def _runs(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     first = 0
     while first < len(bounds) - 1:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
-        yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        yield first, last
         first = last
 
 
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and bounds of runs of whole texts, each run about ``size`` bytes unless one text is longer."""
+    data, bounds = text_bytes(texts)
+    for first, last in _runs(bounds, size):
+        yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+
+
+def short_batches(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, so that what is made of a batch stays small."""
+    for b in batches:
+        for first, last in _runs(text_bytes(b["text"])[1], size):
+            yield b.slice(first, last - first)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; a word never reaches over the bound of a text."""
     space = SPACE[data]
@@ -147,3 +160,5 @@ def drop_tables() -> None:
     _worker_tables.clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc keeps freed memory until asked
+        trim(0)

@@ -10,7 +10,7 @@ import pytest
 
 from portmeter.llm import components, embedding_links, language_id, mixing, nearest_vectors, packing, similar_texts, text_model, token_counts, token_files, url_rules
 from portmeter.llm.tokens import tokenizer_path
-from portmeter.llm.words import text_bytes
+from portmeter.llm.words import short_batches, text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 BASE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from a tall old oak near the quiet river bank"
@@ -65,6 +65,14 @@ def test_packing_has_no_gaps_and_needs_the_fewest_sequences(docs):
     assert len(by) == -(-total // 64)
 
 
+def test_a_large_batch_is_tokenised_in_short_ones():
+    texts = pa.array(["made up " * 1000] * 500 + [None, "", "x" * 3_000_000])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    parts = list(short_batches(iter([batch.slice(0, 0), batch])))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert all(len(p) == 1 or p["text"].nbytes < 600_000 for p in parts)
+
+
 def test_bin_completion_beats_longest_fit_where_it_is_not_optimal():
     counts = np.bincount([6, 5, 5, 4, 4, 3, 3], minlength=11)  # 6+4, 5+5, 4+3+3
     assert sum(times for times, _ in packing.complete_bins(counts, 10)) == 3
