@@ -1,11 +1,14 @@
 """How often jobs read and shuffle the polls."""
 
+from pyspark.sql import functions as F
+
 from helpers import data_dir
 from portmeter.operators import accounting as acc
-from portmeter.operators import polls
+from portmeter.operators import groups, polls
 from portmeter.plans import accounting
 from portmeter.plans.common import Inputs
 from portmeter.sources.tables import Tables
+from portmeter.streaming import runs
 
 
 def plan_of(df) -> str:
@@ -40,3 +43,18 @@ def test_samples_and_rejects_come_from_one_shuffle_of_counters(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     plan = plan_of(polls.judged_port_runs(i.t.poll_values, i.t.poll_outcomes, i.port_bindings))
     assert "FullOuter" not in plan and "Exchange" not in plan[: plan.index("REPARTITION_BY")].rsplit("\n", 1)[0]
+
+
+def test_counters_stay_in_place_while_failed_runs_are_looked_up(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1")  # as for tables too large to be sent to every task
+    try:
+        plan = plan_of(polls.without_failed_runs(i.t.poll_values, i.t.poll_outcomes))
+        many = plan_of(polls.without_failed_runs(i.t.poll_values, i.t.poll_outcomes, few=0))
+        samples = plan_of(i.samples())
+    finally:
+        spark.conf.set(threshold, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in many
+    assert "LeftAnti" in samples and not any("SortMergeJoin" in line and "LeftAnti" in line for line in samples.splitlines())
