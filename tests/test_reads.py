@@ -58,3 +58,10 @@ def test_counters_stay_in_place_while_failed_runs_are_looked_up(spark):
         spark.conf.set(threshold, usual)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in many
     assert "LeftAnti" in samples and not any("SortMergeJoin" in line and "LeftAnti" in line for line in samples.splitlines())
+
+
+def test_group_load_computes_the_port_ledger_once(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    members = groups.group_members(i.inventory, i.t.contracts)
+    load = groups.group_load(spark, i.deltas(), members, groups.opening_deltas(i.t.port_state))
+    assert "poll_values.parquet" not in plan_of(load)  # what is left of the ledger is stored
