@@ -65,3 +65,8 @@ def test_group_load_computes_the_port_ledger_once(spark):
     members = groups.group_members(i.inventory, i.t.contracts)
     load = groups.group_load(spark, i.deltas(), members, groups.opening_deltas(i.t.port_state))
     assert "poll_values.parquet" not in plan_of(load)  # what is left of the ledger is stored
+
+
+def test_landing_rows_are_stored_without_a_shuffle(spark):
+    batch = Tables(spark, data_dir("sf0.001")).poll_values.withColumn("_feed", F.lit("poll_values"))
+    assert "Exchange" not in plan_of(runs.feed_rows(batch, "poll_values"))
