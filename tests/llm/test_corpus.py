@@ -161,6 +161,18 @@ def test_word_scores_and_a_proper_byte_model(docs):
     assert abs((10 ** tree.log10(every)).sum() - 1) < 1e-4
 
 
+def test_what_tasks_hold_in_memory_changes_no_score(docs):
+    """With hardly any word or gram at hand, the rest come by joins, also those that training text lacked."""
+
+    def scores(**limits):
+        model = text_model.TextModel(docs.where("doc_id % 3 > 0"), **limits)
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in model.score(docs, ["doc_id"]).collect())
+
+    usual, few = scores(), scores(most_words=1, most_grams=1)
+    assert len(few) == docs.count()
+    assert np.allclose(usual, few, rtol=1e-5)
+
+
 def test_mixing_reaches_its_targets(docs):
     rows = mixing.sample_to_mix(docs, exponents=(0.5, 1.0, 1.0)).collect()
     assert len(rows) == docs.count() and all(0 < r.probability <= 1 for r in rows)
