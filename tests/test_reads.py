@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from portmeter.operators import accounting as acc
-from portmeter.operators import groups, polls
+from portmeter.operators import groups, polls, repair
 from portmeter.plans import accounting
 from portmeter.plans.common import Inputs
 from portmeter.sources.tables import Tables
@@ -60,6 +60,14 @@ def test_counters_stay_in_place_while_failed_runs_are_looked_up(spark):
     assert "LeftAnti" in samples and not any("SortMergeJoin" in line and "LeftAnti" in line for line in samples.splitlines())
 
 
+def test_ledgers_with_and_without_late_samples_share_one_shuffle(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    ledgers = acc.port_ledger(repair.both_histories(i.samples()), i.inventory, i.t.port_state)
+    plan = plan_of(repair.compared_ledgers(ledgers, acc.LEDGER_COLUMNS))
+    assert plan.count("poll_values.parquet") == 1 and plan.count("REPARTITION_BY") == 1
+    assert "Exchange" not in plan[: plan.rindex("Window")].replace("BroadcastExchange", "")
+
+
 def test_group_load_computes_the_port_ledger_once(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     members = groups.group_members(i.inventory, i.t.contracts)
